@@ -15,6 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratecraft.session import ship_package
 
 MAX_POINTS = 2_000_000
 
@@ -47,6 +50,7 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75, out: str = "smo
     Fewer than four points: the fit equals y.
     """
     spark = points.sparkSession
+    ship_package(spark)
     n = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).count()
     if n > MAX_POINTS:
         raise ValueError(f"LOESS curve has {n} points, more than {MAX_POINTS}")
@@ -55,7 +59,7 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75, out: str = "smo
     ).toPandas()
     bx = spark.sparkContext.broadcast(pdf["x"].to_numpy())
     by = spark.sparkContext.broadcast(pdf["y"].to_numpy())
-    schema = points.schema.add(out, "double")
+    schema = T.StructType(list(points.schema.fields) + [T.StructField(out, T.DoubleType())])
     x_name, y_name = x, y
 
     def fit(batches):

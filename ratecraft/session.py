@@ -87,3 +87,26 @@ class Workspace:
         path = self.path(name)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ratecraft`` importable in executor Python workers (once per application).
+
+    Jobs that run Python inside tasks (``mapInPandas``) pickle functions of this
+    package by reference.  When the package is not installed on the executors,
+    a zip of it is added with ``addPyFile``, which Spark distributes itself.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="ratecraft-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "ratecraft"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="ratecraft")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
