@@ -193,33 +193,67 @@ def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
 
 
 def _gram(df: DataFrame, col: str, l: int) -> np.ndarray:
-    """Sum over rows of the outer product of the array column ``col`` with itself (l x l)."""
-    outer = F.flatten(F.transform(col, lambda a: F.transform(col, lambda b: a * b)))
-    row = df.agg(Summarizer.sum(array_to_vector(outer)).alias("g")).first()
-    return np.asarray(row["g"].toArray()).reshape(l, l)
+    """Sum over rows of the outer product of the array column ``col`` with itself (l x l).
 
+    Each task adds up its own rows with one NumPy product and emits a single
+    l x l partial; only those partials reach the driver.
+    """
+    def partial(batches):
+        import pandas as pd
+
+        g = np.zeros((l, l))
+        for b in batches:
+            if len(b):
+                m = np.vstack(b[col].to_numpy())
+                g += m.T @ m
+        yield pd.DataFrame({"g": [g.ravel()]})
+
+    parts = df.select(col).mapInPandas(partial, "g array<double>").collect()
+    total = np.zeros((l, l))
+    for r in parts:
+        total += np.asarray(r["g"]).reshape(l, l)
+    return total
+
+
+def _apply(df: DataFrame, col: str, mat: np.ndarray) -> DataFrame:
+    """Multiply every row vector of ``col`` by the small broadcast matrix ``mat`` from the right."""
+    bm = df.sparkSession.sparkContext.broadcast(mat)
 
-def _apply(df: DataFrame, col: str, mat: np.ndarray, out: str) -> DataFrame:
-    """Multiply every row vector of ``col`` by the small matrix ``mat`` (l x r) from the right."""
-    lit = F.array(*[F.array(*[F.lit(float(x)) for x in mat[:, j]]) for j in range(mat.shape[1])])
-    return df.withColumn(out, F.transform(lit, lambda column: dot(F.col(col), column)))
+    def apply(batches):
+        for b in batches:
+            if len(b):
+                m = np.vstack(b[col].to_numpy()) @ bm.value
+                b = b.assign(**{col: list(m)})
+            yield b
+
+    return df.mapInPandas(apply, df.schema)
+
+
+def _inverse_sqrt(g: np.ndarray) -> np.ndarray:
+    w, u = np.linalg.eigh(g)
+    w = np.maximum(w, w.max() * 1e-14 if w.size else 0.0)
+    return u @ np.diag(1.0 / np.sqrt(w)) @ u.T
 
 
 def _orthonormalize(df: DataFrame, col: str, l: int) -> DataFrame:
-    """Cholesky QR, done twice for stability: the columns of ``col`` over all rows become orthonormal."""
-    for _ in range(2):
-        g = _gram(df, col, l)
-        w, u = np.linalg.eigh(g)
-        w = np.maximum(w, w.max() * 1e-14 if w.size else 0.0)
-        inv_sqrt = u @ np.diag(1.0 / np.sqrt(w)) @ u.T
-        df = _apply(df, col, inv_sqrt, col)
-    return df
+    """Make the columns of ``col`` (over all rows) orthonormal.
+
+    The product is checkpointed once; it is then whitened by the inverse
+    square root of its Gram matrix, and the Gram matrix of the whitened rows is
+    measured again and whitened away (CholeskyQR2 with an eigen-decomposition),
+    which restores orthogonality lost to rounding.
+    """
+    base = df.checkpoint()
+    w1 = _inverse_sqrt(_gram(base, col, l))
+    w2 = _inverse_sqrt(_gram(_apply(base, col, w1), col, l))
+    return _apply(base, col, w1 @ w2)
 
 
 def randomized_svd(resid: DataFrame, k: int = 50, oversample: int = 15, power_iters: int = 4,
                    seed: int = 1978) -> list[float]:
     """Approximate top-k singular values of Z by a randomized range finder with power iterations."""
     spark = resid.sparkSession
+    ship_package(spark)
     m, n, _ = _shape_and_energy(resid)
     k = max(0, min(k, m, n))
     if k == 0:
@@ -246,10 +280,10 @@ def randomized_svd(resid: DataFrame, k: int = 50, oversample: int = 15, power_it
         )
 
     work_root(spark)
-    y = _orthonormalize(times_items(factors), "y", l).checkpoint()
+    y = _orthonormalize(times_items(factors), "y", l)
     for _ in range(power_iters):
-        bt = _orthonormalize(times_users(y), "v", l).checkpoint()
-        y = _orthonormalize(times_items(bt), "y", l).checkpoint()
+        bt = _orthonormalize(times_users(y), "v", l)
+        y = _orthonormalize(times_items(bt), "y", l)
     g = _gram(times_users(y), "v", l)
     w = np.sort(np.clip(np.linalg.eigvalsh(g), 0.0, None))[::-1]
     return [float(np.sqrt(x)) for x in w[:k]]
