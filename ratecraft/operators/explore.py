@@ -23,7 +23,7 @@ def competition_rank(df: DataFrame, col: str, rank_col: str = "rank") -> DataFra
     freq = df.groupBy(col).agg(F.count(F.lit(1)).alias("_f"))
     w = Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = freq.select(col, (F.coalesce(F.sum("_f").over(w), F.lit(0)) + 1).cast("int").alias(rank_col))
-    return df.join(F.broadcast(ranks), col)
+    return df.join(bounded_broadcast(ranks), col)
 
 
 def centred_histogram(values: DataFrame, key: str, x: str, bins: int) -> DataFrame:
