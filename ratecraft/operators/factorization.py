@@ -30,6 +30,9 @@ from ratecraft.operators.sizing import bounded_broadcast
 from ratecraft.session import ship_package, work_root
 
 MAX_FACTOR_ROWS = 2_000_000
+# Up to this many items the exact SVD eigen-decomposes the n x n Gramian Z'Z, built in one
+# tree-aggregated pass (at most 8 * n^2 bytes per task); above it ARPACK iterates instead.
+GRAMIAN_MAX_ITEMS = 6_000
 
 
 def residual_rows(resid: DataFrame) -> DataFrame:
@@ -116,9 +119,12 @@ def exact_svd(resid: DataFrame, k: int = 50) -> ResidualSVD:
     vectors.cache()
     vectors.checkpoint()
     try:
-        svd = RowMatrix(vectors, numRows=m, numCols=n).computeSVD(k, computeU=False, rCond=1e-12)
-        s = list(svd.s.toArray())
-        v = svd.V.toArray()
+        matrix = RowMatrix(vectors, numRows=m, numCols=n)
+        if n <= GRAMIAN_MAX_ITEMS:
+            s, v = _svd_from_gramian(matrix.computeGramianMatrix().toArray(), k)
+        else:
+            svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
+            s, v = list(svd.s.toArray()), svd.V.toArray()
     finally:
         vectors.unpersist()
     pad = k - len(s)
@@ -128,6 +134,14 @@ def exact_svd(resid: DataFrame, k: int = 50) -> ResidualSVD:
     return ResidualSVD([float(x) for x in s], v, items, m, n, energy)
 
 
+def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[list[float], np.ndarray]:
+    """Top-k singular values and right vectors of Z from its Gramian Z'Z (eigenvalues are squares)."""
+    w, u = np.linalg.eigh(gram)
+    order = np.argsort(w)[::-1][:k]
+    values = np.sqrt(np.clip(w[order], 0.0, None))
+    return [float(x) for x in values], u[:, order]
+
+
 def user_factors(resid: DataFrame, item_factors: DataFrame, n_items: int | None = None) -> DataFrame:
     """user_id, p = sum over the user's cells of resid * V(item)  (the user's row of Z V)."""
     scaled = resid.join(bounded_broadcast(item_factors, n_items), "item_id").select(
