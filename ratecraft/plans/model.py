@@ -80,6 +80,15 @@ SELECT count(*) AS n, sqrt(avg(pow(rating - prediction, 2))) AS rmse, avg(abs(ra
                            OR item_id NOT IN (SELECT item_id FROM train)) AS n_cold
 FROM cold
 """
+VALIDATION_BY_ACTIVITY_SQL = _COLD + """
+SELECT band, CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band - 1) END AS BIGINT) AS min_train_ratings,
+       CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band) - 1 END AS BIGINT) AS max_train_ratings,
+       count(*) AS n, count(DISTINCT user_id) AS n_users,
+       sqrt(avg(pow(rating - prediction, 2))) AS rmse, avg(abs(rating - prediction)) AS mae
+FROM (SELECT c.*, CAST(coalesce(length(bin(u.n)), 0) AS INTEGER) AS band
+      FROM cold c LEFT JOIN users u USING (user_id))
+GROUP BY band
+"""
 
 
 def _ctx(spark, data_dir) -> Prepared:
@@ -222,6 +231,39 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE and MAE per band of user activity in training.
+
+    A user with n training ratings falls in band ``bit_length(n)`` (1 for one rating,
+    2 for two or three, 3 for four to seven, ...); users absent from training are band 0.
+    Power-of-two bands need no global ranking of users, so the user table never has to
+    be sorted in one task; the only shuffle is the join with the user terms.
+    """
+    ctx = _ctx(spark, data_dir)
+    m = ctx.model()
+    preds = m.predict_cold(ctx.validation())
+    activity = m.users.select("user_id", F.length(F.bin("n")).alias("_band"))
+    band = F.coalesce(F.col("_band"), F.lit(0)).cast("int")
+    grouped = (
+        preds.join(activity, "user_id", "left")
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct("user_id").alias("n_users"),
+            rmse("rating", "prediction").alias("rmse"),
+            mae("rating", "prediction").alias("mae"),
+        )
+    )
+    low = F.when(F.col("band") == 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.col("band") - 1))
+    high = F.when(F.col("band") == 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.col("band")) - 1)
+    return grouped.select(
+        "band",
+        low.cast("bigint").alias("min_train_ratings"),
+        high.cast("bigint").alias("max_train_ratings"),
+        "n", "n_users", "rmse", "mae",
+    )
+
+
 def bias_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the fitted item, user and item-bin effects."""
     m = _ctx(spark, data_dir).model()
