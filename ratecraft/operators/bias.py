@@ -180,8 +180,11 @@ class BiasModel:
     n_items: int | None = None
     n_item_bins: int | None = None
 
-    def predict_stages(self, rows: DataFrame) -> DataFrame:
-        """pred1..pred8 for rows whose user and item were seen in training; an unfitted item-bin adds 0."""
+    def predict_stages(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """pred1..pred8 for rows whose user and item were seen in training; an unfitted item-bin adds 0.
+
+        ``keep`` names further columns of the joined terms (such as ``x`` or ``drift``) to return.
+        """
         t = with_item_user_terms(rows, self.items, self.users, self.params, self.n_items)
         bins = bounded_broadcast(self.item_bins.select("item_id", "bin", "b_bin"), self.n_item_bins)
         gs = bounded_broadcast(self.genre_sums, self.n_items)
@@ -205,6 +208,7 @@ class BiasModel:
             pred6.alias("pred6"),
             pred7.alias("pred7"),
             (pred7 + g).alias("pred8"),
+            *keep,
         )
 
     def predict_cold(self, rows: DataFrame) -> DataFrame:

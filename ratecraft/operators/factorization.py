@@ -244,34 +244,57 @@ def _apply(df: DataFrame, col: str, mat: np.ndarray) -> DataFrame:
 
 
 def _inverse_sqrt(g: np.ndarray) -> np.ndarray:
+    """Pseudo-inverse square root of a Gram matrix.
+
+    Directions whose eigenvalue is at rounding level (a sketch wider than the
+    rank of the matrix) are dropped rather than amplified, so the whitened
+    columns stay orthonormal or zero.
+    """
     w, u = np.linalg.eigh(g)
-    w = np.maximum(w, w.max() * 1e-14 if w.size else 0.0)
-    return u @ np.diag(1.0 / np.sqrt(w)) @ u.T
+    keep = w > (w.max() * 1e-12 if w.size else 0.0)
+    inv = np.zeros_like(w)
+    inv[keep] = 1.0 / np.sqrt(w[keep])
+    return u @ np.diag(inv) @ u.T
 
 
-def _orthonormalize(df: DataFrame, col: str, l: int) -> DataFrame:
-    """Make the columns of ``col`` (over all rows) orthonormal.
+def _orthonormalize(df: DataFrame, col: str, l: int) -> tuple[DataFrame, np.ndarray]:
+    """Make the columns of ``col`` (over all rows) orthonormal; also return their Gram matrix.
 
     The product is checkpointed once; it is then whitened by the inverse
     square root of its Gram matrix, and the Gram matrix of the whitened rows is
     measured again and whitened away (CholeskyQR2 with an eigen-decomposition),
-    which restores orthogonality lost to rounding.
+    which restores orthogonality lost to rounding.  The first Gram matrix is
+    returned because its eigenvalues are the squared singular values of the
+    input columns.
     """
     base = df.checkpoint()
-    w1 = _inverse_sqrt(_gram(base, col, l))
+    g = _gram(base, col, l)
+    w1 = _inverse_sqrt(g)
     w2 = _inverse_sqrt(_gram(_apply(base, col, w1), col, l))
-    return _apply(base, col, w1 @ w2)
+    return _apply(base, col, w1 @ w2), g
 
 
-def randomized_svd(resid: DataFrame, k: int = 50, oversample: int = 15, power_iters: int = 4,
-                   seed: int = 1978) -> list[float]:
-    """Approximate top-k singular values of Z by a randomized range finder with power iterations."""
+def _leading_roots(g: np.ndarray, k: int) -> list[float]:
+    """Square roots of the k largest eigenvalues of a Gram matrix, largest first."""
+    w = np.sort(np.clip(np.linalg.eigvalsh(g), 0.0, None))[::-1]
+    return [float(np.sqrt(x)) for x in w[:k]]
+
+
+def randomized_svd_by_iteration(resid: DataFrame, k: int = 50, oversample: int = 15, power_iters: int = 4,
+                                seed: int = 1978) -> list[list[float]]:
+    """Approximate top-k singular values of Z after 0, 1, ..., ``power_iters`` power iterations.
+
+    Entry q holds the values the range finder gives when stopped after q
+    iterations.  Each is read from a Gram matrix the iteration computes anyway
+    (that of Z' Y before it is orthonormalized), so the whole curve costs no
+    more distributed passes than the final estimate alone.
+    """
     spark = resid.sparkSession
     ship_package(spark)
     m, n, _ = _shape_and_energy(resid)
     k = max(0, min(k, m, n))
     if k == 0:
-        return []
+        return [[] for _ in range(power_iters + 1)]
     l = min(k + oversample, m, n)
     items = item_index(resid)
     rng = np.random.default_rng(seed)
@@ -294,11 +317,17 @@ def randomized_svd(resid: DataFrame, k: int = 50, oversample: int = 15, power_it
         )
 
     work_root(spark)
-    y = _orthonormalize(times_items(factors), "y", l)
+    curve = []
+    y, _ = _orthonormalize(times_items(factors), "y", l)
     for _ in range(power_iters):
-        bt = _orthonormalize(times_users(y), "v", l)
-        y = _orthonormalize(times_items(bt), "y", l)
-    g = _gram(times_users(y), "v", l)
-    w = np.sort(np.clip(np.linalg.eigvalsh(g), 0.0, None))[::-1]
-    return [float(np.sqrt(x)) for x in w[:k]]
+        bt, g = _orthonormalize(times_users(y), "v", l)
+        curve.append(_leading_roots(g, k))
+        y, _ = _orthonormalize(times_items(bt), "y", l)
+    curve.append(_leading_roots(_gram(times_users(y), "v", l), k))
+    return curve
 
+
+def randomized_svd(resid: DataFrame, k: int = 50, oversample: int = 15, power_iters: int = 4,
+                   seed: int = 1978) -> list[float]:
+    """Approximate top-k singular values of Z by a randomized range finder with power iterations."""
+    return randomized_svd_by_iteration(resid, k, oversample, power_iters, seed)[-1]

@@ -143,12 +143,40 @@ def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return factorization.reconstruction_error(resid, full)
 
 
+POWER_ITERS = 4
+
+
+def _randomized_curve(ctx: Prepared) -> list[list[float]]:
+    return _memo(ctx, "randomized_curve", lambda: factorization.randomized_svd_by_iteration(
+        _residuals(ctx), RANK, power_iters=POWER_ITERS))
+
+
 def randomized_residual_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50 leading singular values of the residual matrix by a randomized range finder."""
-    values = factorization.randomized_svd(_residuals(_ctx(spark, data_dir)), RANK)
+    values = _randomized_curve(_ctx(spark, data_dir))[-1]
     return spark.createDataFrame([(c, v) for c, v in enumerate(values, start=1)], "component int, singular_value double")
 
 
+def residual_svd_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomized singular values after 0..4 power iterations next to the exact ones.
+
+    ``error_share`` is the absolute error as a share of the largest exact singular
+    value, the scale on which a truncated spectrum is judged; reading it per
+    iteration count shows how many passes over the matrix a given accuracy costs.
+    """
+    ctx = _ctx(spark, data_dir)
+    exact = _svd(ctx).singular_values
+    top = exact[0] if exact else 0.0
+    rows = []
+    for q, values in enumerate(_randomized_curve(ctx)):
+        for c, (approx, ex) in enumerate(zip(values, exact), start=1):
+            share = abs(approx - ex) / top if top > 0 else None
+            rows.append((q, c, float(approx), float(ex), share))
+    return spark.createDataFrame(
+        rows, "power_iters int, component int, singular_value double, exact_value double, error_share double"
+    )
+
+
 def _hybrid(ctx: Prepared):
     def build():
         m = ctx.model()

@@ -89,6 +89,16 @@ FROM (SELECT c.*, CAST(coalesce(length(bin(u.n)), 0) AS INTEGER) AS band
       FROM cold c LEFT JOIN users u USING (user_id))
 GROUP BY band
 """
+DRIFT_BUCKET_DAYS = 30.0
+DRIFT_RESIDUAL_CURVE_SQL = _SCORED + f""",
+xs AS (SELECT s.user_id, s.item_id, (s.epoch_s - u.mean_s) / {d(86400)} AS x FROM test s JOIN users u USING (user_id))
+SELECT bucket, bucket * {d(DRIFT_BUCKET_DAYS)} AS from_days, (bucket + 1) * {d(DRIFT_BUCKET_DAYS)} AS to_days,
+       count(*) AS n, avg(x) AS mean_days, avg(rating - pred6) AS mean_residual, avg(pred7 - pred6) AS mean_drift,
+       sqrt(avg(pow(rating - pred6, 2))) AS rmse_without_drift, sqrt(avg(pow(rating - pred7, 2))) AS rmse_with_drift
+FROM (SELECT p.*, x, CAST(floor(x / {d(DRIFT_BUCKET_DAYS)}) AS BIGINT) AS bucket FROM preds p JOIN xs USING (user_id, item_id))
+GROUP BY bucket
+"""
+
 
 
 def _ctx(spark, data_dir) -> Prepared:
@@ -264,6 +274,39 @@ def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_residual_curve(spark: SparkSession, data_dir: str, bucket_days: float = DRIFT_BUCKET_DAYS) -> DataFrame:
+    """Test residual before the drift term, per bucket of days from the user's mean training time.
+
+    The drift term assumes the residual left after the item, user and item-bin terms
+    follows ``a * sign(x) * |x| ** b`` in x, the days from the user's mean rating time.
+    Next to the mean stage-6 residual of each ``bucket_days``-wide bucket of x stand the
+    mean drift the model adds there and the error with and without it, so the assumed
+    shape can be checked against the data.  Buckets are bounded by the time span, and
+    the grouping aggregates partially before its shuffle, so a crowded bucket near
+    x = 0 never lands whole in one task.
+    """
+    ctx = _ctx(spark, data_dir)
+    stages = ctx.model().predict_stages(ctx.test(), keep=("x",))
+    width = F.lit(float(bucket_days))
+    grouped = (
+        stages.groupBy(F.floor(F.col("x") / width).cast("bigint").alias("bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("x").alias("mean_days"),
+            F.avg(F.col("rating") - F.col("pred6")).alias("mean_residual"),
+            F.avg(F.col("pred7") - F.col("pred6")).alias("mean_drift"),
+            rmse("rating", "pred6").alias("rmse_without_drift"),
+            rmse("rating", "pred7").alias("rmse_with_drift"),
+        )
+    )
+    return grouped.select(
+        "bucket",
+        (F.col("bucket") * width).alias("from_days"),
+        ((F.col("bucket") + 1) * width).alias("to_days"),
+        "n", "mean_days", "mean_residual", "mean_drift", "rmse_without_drift", "rmse_with_drift",
+    )
+
+
 def bias_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the fitted item, user and item-bin effects."""
     m = _ctx(spark, data_dir).model()
