@@ -8,9 +8,9 @@ The matrix Z is never made dense.  It lives as a long table
   factor V (items x k) reaches the driver; the item count is bounded by the
   catalogue.
 * Randomized SVD (Halko, Martinsson and Tropp, 2011): the range of Z is found
-  from products with a small random matrix, each product being a join of Z with
-  a factor table plus a grouped vector sum; only k x k matrices are
-  decomposed on the driver.
+  from products with a random items x l matrix drawn on the executors, each
+  product being a join of Z with a factor table plus a grouped vector sum;
+  only l x l matrices are decomposed on the driver.
 * A rank-k estimate of a cell is ``(Z V)(u) . V(i)``: user factors ``Z V`` are
   one join and a per-user vector sum, and each wanted pair is two joins and a
   dot product, all JVM-side.
@@ -280,6 +280,26 @@ def _leading_roots(g: np.ndarray, k: int) -> list[float]:
     return [float(np.sqrt(x)) for x in w[:k]]
 
 
+def gaussian_rows(keys: DataFrame, key: str, l: int, seed: int) -> DataFrame:
+    """``key, v``: l standard normal numbers per key, made on the executors.
+
+    Each number comes from two uniforms hashed from (seed, key, component) through
+    the Box-Muller transform, so the random matrix depends only on the keys and the
+    seed: it is repeatable at any partitioning and never passes through the driver.
+    """
+    scale = F.lit(float(1 << 53))
+
+    def uniform(j: F.Column, salt: int) -> F.Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), j, F.lit(salt)), 11)
+        return (bits + F.lit(1)) / scale
+
+    draw = F.transform(
+        F.sequence(F.lit(0), F.lit(l - 1)),
+        lambda j: F.sqrt(F.log(uniform(j, 0)) * F.lit(-2.0)) * F.cos(uniform(j, 1) * F.lit(2.0 * np.pi)),
+    )
+    return keys.select(key, draw.alias("v"))
+
+
 def randomized_svd_by_iteration(resid: DataFrame, k: int = 50, oversample: int = 15, power_iters: int = 4,
                                 seed: int = 1978) -> list[list[float]]:
     """Approximate top-k singular values of Z after 0, 1, ..., ``power_iters`` power iterations.
@@ -296,11 +316,7 @@ def randomized_svd_by_iteration(resid: DataFrame, k: int = 50, oversample: int =
     if k == 0:
         return [[] for _ in range(power_iters + 1)]
     l = min(k + oversample, m, n)
-    items = item_index(resid)
-    rng = np.random.default_rng(seed)
-    omega = rng.standard_normal((n, l))
-    omega_df = spark.createDataFrame([(c, [float(x) for x in omega[c]]) for c in range(n)], "col int, v array<double>")
-    factors = items.join(F.broadcast(omega_df), "col").select("item_id", "v")
+    factors = gaussian_rows(resid.select("item_id").distinct(), "item_id", l, seed)
     cells = resid.select("user_id", "item_id", "resid")
 
     def times_items(item_vecs: DataFrame) -> DataFrame:
