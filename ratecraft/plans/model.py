@@ -89,6 +89,12 @@ FROM (SELECT c.*, CAST(coalesce(length(bin(u.n)), 0) AS INTEGER) AS band
       FROM cold c LEFT JOIN users u USING (user_id))
 GROUP BY band
 """
+VALIDATION_BY_COLDNESS_SQL = _COLD + """
+SELECT u.user_id IS NOT NULL AS user_seen, i.item_id IS NOT NULL AS item_seen, count(*) AS n,
+       sqrt(avg(pow(c.rating - c.prediction, 2))) AS rmse, avg(abs(c.rating - c.prediction)) AS mae
+FROM cold c LEFT JOIN users u ON u.user_id = c.user_id LEFT JOIN items i ON i.item_id = c.item_id
+GROUP BY 1, 2
+"""
 DRIFT_BUCKET_DAYS = 30.0
 DRIFT_RESIDUAL_CURVE_SQL = _SCORED + f""",
 xs AS (SELECT s.user_id, s.item_id, (s.epoch_s - u.mean_s) / {d(86400)} AS x FROM test s JOIN users u USING (user_id))
@@ -274,6 +280,34 @@ def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validation_by_coldness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE and MAE for each combination of user seen / item seen in training.
+
+    A cold user or item contributes no term of its own, so these cells show how much
+    of the final error comes from keys the model never saw.  The item table is
+    bounded by the catalogue and broadcast after its size check; the user table grows
+    with the data and is joined by shuffle.
+    """
+    ctx = _ctx(spark, data_dir)
+    m = ctx.model()
+    preds = m.predict_cold(ctx.validation())
+    items = bounded_broadcast(m.items.select("item_id", F.lit(True).alias("_item_seen")), m.n_items)
+    users = m.users.select("user_id", F.lit(True).alias("_user_seen"))
+    return (
+        preds.join(users, "user_id", "left")
+        .join(items, "item_id", "left")
+        .groupBy(
+            F.coalesce(F.col("_user_seen"), F.lit(False)).alias("user_seen"),
+            F.coalesce(F.col("_item_seen"), F.lit(False)).alias("item_seen"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            rmse("rating", "prediction").alias("rmse"),
+            mae("rating", "prediction").alias("mae"),
+        )
+    )
+
+
 def drift_residual_curve(spark: SparkSession, data_dir: str, bucket_days: float = DRIFT_BUCKET_DAYS) -> DataFrame:
     """Test residual before the drift term, per bucket of days from the user's mean training time.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import bias
 from ratecraft.operators.metrics import mae, rmse
+from ratecraft.plans import model as model_jobs
+from tests.conftest import data_dir
 
 DAY = 86400
 PARAMS = bias.BiasParams(l1=1.0, l2=2.0, width=10.0, a=-0.01, b=0.5)
@@ -95,3 +97,12 @@ def test_zero_penalty_gives_plain_means(spark):
         assert r.b_item == pytest.approx(r.b_item0)
     assert _rows(items, ["item_id"], ["b_item"])[1][0] == pytest.approx(4.0 - 3.0)
     assert train.agg(F.count("*")).first()[0] == 3
+
+
+def test_coldness_cells_cover_the_holdout(spark):
+    d = data_dir("sf0.001")
+    cells = {(r.user_seen, r.item_seen): r for r in model_jobs.validation_by_coldness(spark, d).collect()}
+    total = model_jobs.final_validation(spark, d).first()
+    assert sum(r.n for r in cells.values()) == total.n
+    assert sum(r.n for k, r in cells.items() if k != (True, True)) == total.n_cold
+    assert all(r.rmse >= r.mae for r in cells.values())
