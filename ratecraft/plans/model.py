@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import days_between, time_bin
+from ratecraft.functions.columns import days_between, release_year, time_bin
 from ratecraft.operators import bias, explore
 from ratecraft.operators.metrics import mae, metrics_table, rmse
 from ratecraft.operators.sizing import bounded_broadcast
 from ratecraft.plans.prepare import Prepared
-from ratecraft.plans.sql_parts import SPLITS, TOKENS, d, model, scored
+from ratecraft.plans.sql_parts import RELEASE_YEAR, SPLITS, TOKENS, d, model, scored
 
 LADDER_METHODS = [
     "Naive",
@@ -95,6 +95,13 @@ SELECT u.user_id IS NOT NULL AS user_seen, i.item_id IS NOT NULL AS item_seen, c
 FROM cold c LEFT JOIN users u ON u.user_id = c.user_id LEFT JOIN items i ON i.item_id = c.item_id
 GROUP BY 1, 2
 """
+RESIDUAL_BY_RELEASE_YEAR_SQL = _COLD + f""",
+years AS (SELECT item_id, max({RELEASE_YEAR}) AS release_year FROM titles GROUP BY item_id)
+SELECT y.release_year, count(*) AS n, count(DISTINCT c.item_id) AS n_items,
+       avg(c.rating - c.prediction) AS mean_residual, sqrt(avg(pow(c.rating - c.prediction, 2))) AS rmse
+FROM cold c LEFT JOIN years y ON y.item_id = c.item_id
+GROUP BY y.release_year
+"""
 DRIFT_BUCKET_DAYS = 30.0
 DRIFT_RESIDUAL_CURVE_SQL = _SCORED + f""",
 xs AS (SELECT s.user_id, s.item_id, (s.epoch_s - u.mean_s) / {d(86400)} AS x FROM test s JOIN users u USING (user_id))
@@ -308,6 +315,30 @@ def validation_by_coldness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def residual_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean final-model hold-out residual and RMSE per release year of the title.
+
+    No model term looks at catalogue age directly, so a trend in the mean residual
+    across years is signal the item-bin and genre terms leave behind.  An item listed
+    twice in the catalogue takes its largest parsed year, so no rating is counted
+    twice; items without a year form the null group.  The per-item year table is
+    bounded by the catalogue and broadcast after its size check.
+    """
+    ctx = _ctx(spark, data_dir)
+    preds = ctx.model().predict_cold(ctx.validation())
+    years = ctx.titles().groupBy("item_id").agg(F.max(release_year(F.col("title"))).alias("release_year"))
+    return (
+        preds.join(bounded_broadcast(years), "item_id", "left")
+        .groupBy("release_year")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct("item_id").alias("n_items"),
+            F.avg(F.col("rating") - F.col("prediction")).alias("mean_residual"),
+            rmse("rating", "prediction").alias("rmse"),
+        )
+    )
+
+
 def drift_residual_curve(spark: SparkSession, data_dir: str, bucket_days: float = DRIFT_BUCKET_DAYS) -> DataFrame:
     """Test residual before the drift term, per bucket of days from the user's mean training time.
 
