@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import decontamination, html_text, packing, quality_classifier, quality_rules
+from ratecraft.llm import decontamination, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup
+from ratecraft.session import Workspace
 from ratecraft.sources.tables import read_table
 
 
@@ -52,3 +53,23 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, named by its smallest document."""
+    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("class").alias("class_id"), "n_links")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents in shards of at most 64 MiB of text, and tell the shard of each."""
+    path = Workspace(spark).path("document-shards")
+    sharding.write_shards(sharding.assign_shards(read_table(spark, data_dir, "documents")), path)
+    return spark.read.parquet(path).select("doc_id", F.col("shard.name").alias("shard"), F.col("shard.bytes").alias("shard_bytes"),
+                                           F.col("shard.n_rows").alias("shard_rows"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without passages that an earlier document has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select("doc_id", "removed.*", "text")
