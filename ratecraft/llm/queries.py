@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import decontamination, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup
+from ratecraft.llm import decontamination, html_text, lattice_model, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup
 from ratecraft.session import Workspace
 from ratecraft.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without passages that an earlier document has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs).select("doc_id", "removed.*", "text")
+
+
+def score_document_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The log probability of each document, from a model that learns from six sevenths of them."""
+    held_out = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 7 == 2
+    vocabulary = lattice_model.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    scored = lattice_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out("doc_id"), vocabulary)
+    return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
