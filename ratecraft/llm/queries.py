@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import decontamination, html_text, lattice_model, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup
+from ratecraft.llm import (
+    decontamination, html_text, lattice_model, near_duplicates, packing,
+    quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup,
+)
 from ratecraft.session import Workspace
 from ratecraft.sources.tables import read_table
 
@@ -81,3 +84,10 @@ def score_document_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir:
     vocabulary = lattice_model.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     scored = lattice_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out("doc_id"), vocabulary)
     return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte strings that an earlier document has."""
+    found = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

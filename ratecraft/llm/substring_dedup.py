@@ -66,8 +66,16 @@ def chunk_cuts(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return cuts, np.searchsorted(cuts, rows)
 
 
+def repeated_keys(keyed: DataFrame, earlier: bool = True) -> DataFrame:
+    """Of each document's different ``keys`` those that a document with a smaller id has too, or any other document."""
+    rows = keyed.where("id IS NOT NULL").select("id", F.explode("keys").alias("key"))
+    ends = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
+    found = rows.join(ends, "key")
+    return (found.where("first < id") if earlier else found).groupBy("id").agg(F.collect_set("key").alias("keys"))
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
-    schema = T.StructType([docs.schema.fields[0], T.StructField("digests", T.ArrayType(T.LongType()))])
+    schema = T.StructType([docs.schema.fields[0], T.StructField("keys", T.ArrayType(T.LongType()))])
 
     def digest(batch):
         for low, high, block in blocks(batch.column(1)):
@@ -82,9 +90,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed: str = "removed",
                    min_run: int = MIN_RUN) -> DataFrame:
     """``docs`` without passages of earlier documents, with one more column, a struct: n_bytes (before), n_removed and n_spans."""
-    chunks = _chunks(docs.select(F.col(id_col).alias("id"), F.col(text_col))).where("id IS NOT NULL").select("id", F.explode("digests").alias("digest"))
-    first = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("digest", "first")
-    repeats = chunks.join(first, "digest").where("first < id").groupBy("id").agg(F.collect_set("digest").alias("digests"))
+    repeats = repeated_keys(_chunks(docs.select(F.col(id_col).alias("id"), F.col(text_col)))).withColumnRenamed("keys", "digests")
 
     columns = docs.columns
     key, listed, name = free_name(docs, "id_"), free_name(docs, "digests"), free_name(docs, removed)
