@@ -7,9 +7,11 @@ coordinate with the probability of the sets' (weighted) Jaccard similarity, and
 costs little more than one hash per shingle.
 
 Documents that agree in a whole band of coordinates share a bucket.  Each bucket compares its
-members with one leader, the member with most bucket mates overall; those below the threshold
-go on to a next round with another leader.  Links are confirmed on the whole shingle sets, and
-connected documents form a class.  Documents with equal shingles are one node throughout.
+members with one leader, the member with most bucket mates overall.  Then each bucket is sorted
+by its members' other bands, and neighbours of different classes are compared, until that links
+nothing new.  So the comparisons grow with the members, not with their pairs.  Links are
+confirmed on the whole shingle sets, and connected documents form a class.  Documents with equal
+shingles are one node throughout.
 
 * A text of fewer than five words is one shingle; a null, empty or blank text is no duplicate of any.
 * Repeated rows belong to the same class.  A class is named by its smallest id.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,8 @@ from ratecraft.session import Workspace
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 20, 4
+ORDERS = 3
+REACH = 10
 
 
 def shingles(block: TextBlock, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,6 +150,34 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(both, compare, T.StructType([*both.schema.fields[:2], T.StructField("similarity", T.DoubleType())]))
 
 
+def _neighbours(members: DataFrame, classes: DataFrame | None, order: int) -> DataFrame:
+    """Pairs of different classes that stand within ``REACH`` places when each bucket is sorted by its members' keys in
+    other bands.  The sort spreads a large bucket over many tasks."""
+    if classes is not None:
+        members = members.join(classes, "node", "left")
+    else:
+        members = members.withColumn("class", F.lit(None).cast(members.schema["node"].dataType))
+    members = members.select("bucket", F.col("keys")[2 * order].alias("next"), F.col("keys")[2 * order + 1].alias("then"), "node",
+                             F.coalesce("class", "node").alias("class"))
+    places = ["bucket", "next", "then", "node"]
+
+    def pair(batches):
+        last = None
+        for batch in batches:
+            old = 0 if last is None else len(last)
+            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            for far in range(1, REACH + 1):
+                begin = max(0, old - far)  # pairs within the rows of the batch before are out already
+                low, high = table.slice(begin, max(0, len(table) - far - begin)), table.slice(begin + far)
+                other = pc.and_(pc.equal(low["bucket"], high["bucket"]), pc.not_equal(low["class"], high["class"]))
+                yield from pa.table({"leader": low["node"], "node": high["node"]}).filter(other).to_batches()
+            last = table.slice(max(0, len(table) - REACH)).combine_chunks().to_batches()[0]
+
+    node = members.schema["node"].dataType
+    schema = T.StructType([T.StructField("leader", node), T.StructField("node", node)])
+    return members.repartitionByRange(*places).sortWithinPartitions(*places).mapInArrow(pair, schema)
+
+
 def components(links: DataFrame, work: Workspace, name: str = "components") -> DataFrame:
     """node and class of every node in ``links`` (columns a and b); the class is the smallest node connected to it.
 
@@ -178,30 +211,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     contents = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands"))
     contents = work.save(contents.where("node IS NOT NULL"), "contents")
 
-    members = contents.select("node", F.explode("bands").alias("bucket"))
+    # a member's keys in other bands order it within its bucket, in another way in each turn
+    after = F.array(*[F.expr(f"bands[(band + {k}) % {bands}]") for k in range(1, 2 * ORDERS + 1)])
+    members = contents.select("node", "bands", F.posexplode("bands").alias("band", "bucket")).select("node", "bucket", after.alias("keys"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = work.save(members.join(shared, "bucket"), "members")
     mates = members.groupBy("node").agg(F.sum("n").alias("mates"))
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(mates.select("node"), "node")
     sets = work.save(_shingle_sets(texts).dropDuplicates(["node"]), "shingles")
-    members = members.join(mates, "node").select("bucket", "node", "mates")
 
-    links, turn = None, 0
-    while True:
-        leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("mates", "node")).alias("leader"), F.count("*").alias("n"))
-        asked = work.save(members.join(leaders.where("n > 1"), "bucket").where("node != leader").drop("n"), f"asked-{turn}")
-        if asked.isEmpty():
-            break
-        compared = work.save(_similar(asked.select("leader", "node").distinct(), sets), f"compared-{turn}")
-        found = compared.where(F.col("similarity") >= threshold).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        members = asked.join(compared.where(F.col("similarity") < threshold), ["leader", "node"]).select("bucket", "node", "mates")
-        turn += 1
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        found = _similar(pairs.distinct(), sets).where(F.col("similarity") >= threshold)
+        return work.save(found.select(F.col("leader").alias("a"), F.col("node").alias("b")), name)
+
+    ranked = members.join(mates, "node")
+    leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("mates", "node")).alias("leader"))
+    links = linked(ranked.join(leaders, "bucket").where("node != leader").select("leader", "node"), "links-0")
+    classes = None if links.isEmpty() else components(links, work, "classes-0")
+    turn, quiet = 0, 0
+    while quiet < ORDERS:
+        found = linked(_neighbours(members, classes, turn % ORDERS), f"links-{turn + 1}")
+        turn, quiet = turn + 1, quiet + 1
+        if not found.isEmpty():
+            links, quiet = links.unionByName(found), 0
+            classes = components(links, work, f"classes-{turn}")
 
     ids = signed.join(contents.select("content", "node"), "content", "left")
-    if links is None:
+    if classes is None:
         return ids.select("id", F.coalesce("node", "id").alias("class"), F.lit(0).cast("long").alias("n_links"))
-    classes = components(links, work)
     degree = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().groupBy("a").agg(F.count("*").alias("n_links"))
     return ids.join(classes.join(degree, F.col("a") == F.col("node"), "left").drop("a"), "node", "left").select(
         "id", F.coalesce("class", "node", "id").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
