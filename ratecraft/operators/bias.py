@@ -187,8 +187,8 @@ class BiasModel:
         """
         t = with_item_user_terms(rows, self.items, self.users, self.params, self.n_items)
         bins = bounded_broadcast(self.item_bins.select("item_id", "bin", "b_bin"), self.n_item_bins)
-        gs = bounded_broadcast(self.genre_sums, self.n_items)
-        t = t.join(bins, ["item_id", "bin"], "left").join(gs, "item_id", "left")
+        # one row per catalogue title: Spark broadcasts it only if its size allows
+        t = t.join(bins, ["item_id", "bin"], "left").join(self.genre_sums, "item_id", "left")
         mu = F.lit(self.mu)
         b_bin = F.coalesce(F.col("b_bin"), F.lit(0.0))
         g = F.coalesce(F.col("genre_sum"), F.lit(0.0))
@@ -215,8 +215,8 @@ class BiasModel:
         """Full-model prediction where any unknown user, item, bin or genre term counts as 0."""
         t = with_item_user_terms(rows, self.items, self.users, self.params, self.n_items, how="left")
         bins = bounded_broadcast(self.item_bins.select("item_id", "bin", "b_bin"), self.n_item_bins)
-        gs = bounded_broadcast(self.genre_sums, self.n_items)
-        t = t.join(bins, ["item_id", "bin"], "left").join(gs, "item_id", "left")
+        # one row per catalogue title: Spark broadcasts it only if its size allows
+        t = t.join(bins, ["item_id", "bin"], "left").join(self.genre_sums, "item_id", "left")
         terms = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("b_item", "b_user", "b_bin", "drift", "genre_sum")]
         pred = F.lit(self.mu)
         for term in terms:

@@ -180,12 +180,13 @@ def top_rating_values(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def genre_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre token: count, mean, sample sd, mean +/- sd of training ratings, and the global mean.
 
-    Training rows are first reduced to per-item sums of the rating centred on
-    the global mean (and of its square), then combined per genre.
+    Training rows are first reduced to per-item sums of the rating and of its
+    square, then combined per genre.  Stars are multiples of a half, so the sums
+    are exact and equal ratings have a deviation of exactly 0.
     """
     train = _ctx(spark, data_dir).train()
     mu = train.agg(F.avg("rating")).first()[0]
-    e = F.col("rating") - F.lit(mu)
+    e = F.col("rating")
     per_item = train.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(e).alias("s1"), F.sum(e * e).alias("s2")
     )
@@ -197,7 +198,7 @@ def genre_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     var = (F.col("s2") - F.col("s1") * mean_e) / (F.col("n") - 1)
     sd = F.when(F.col("n") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
     return g.select(
-        "genre", "n", (mean_e + F.lit(mu)).alias("mean_rating"), sd.alias("sd")
+        "genre", "n", mean_e.alias("mean_rating"), sd.alias("sd")
     ).select(
         "genre", "n", "mean_rating", "sd",
         (F.col("mean_rating") - F.col("sd")).alias("lower"),

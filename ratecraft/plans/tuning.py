@@ -178,4 +178,4 @@ def end_to_end_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
         F.avg(F.abs(F.col("rating") - F.col("prediction"))).alias("mae"),
     )
-    return ctx.ws.save(ladder.unionByName(final), "results")
+    return ctx._once("results", lambda: ctx.ws.save(ladder.unionByName(final), "results"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,15 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*.zip")
     )
 
 
+#: What reading a damaged, truncated or encrypted archive or member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError, RuntimeError)
+
+
 def _open(content: bytes):
     """The archive, or None when its directory cannot be read (not a zip, or truncated)."""
     try:
         return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError, RuntimeError):
+    except UNREADABLE:
         return None
 
 
@@ -53,7 +58,7 @@ def member_lines(content: bytes, member: str):
         return None
     try:
         raw = zf.read(member)
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError, RuntimeError):
+    except UNREADABLE:
         return None
     text = raw.decode("utf-8", errors="replace")
     lines = text.split("\n")
@@ -104,7 +109,11 @@ def archive_status(archives: DataFrame, member: str = RATINGS_MEMBER) -> DataFra
                     out.append((path, "unreadable", None))
                     continue
                 names = zf.namelist()
-                out.append((path, "ok" if member in names else "missing_member", names))
+                if member not in names:
+                    found = "missing_member"
+                else:  # a damaged member only shows when it is read
+                    found = "unreadable" if member_lines(bytes(content), member) is None else "ok"
+                out.append((path, found, names))
             yield pd.DataFrame(out, columns=["path", "status", "members"])
 
     return _spread(archives).mapInPandas(status, STATUS_SCHEMA)

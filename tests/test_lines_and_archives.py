@@ -94,3 +94,29 @@ def test_archive_loader_loads_each_archive_once(spark, scratch_dir):
     merged = {r.item_id: (r.title, r.genres, r.change) for r in
               ingest.merge_catalogue(titles, loader.titles(), _archives(spark, [("a.zip", a), ("b.zip", b)])).collect()}
     assert merged == {1: ("Keep", "K", "kept"), 2: ("New", "Y", "changed"), 3: ("Added", "Z", "added")}
+
+
+def test_damaged_member_is_reported_and_skipped(spark):
+    """Archives made up for the test: one sound, one with a flipped byte in the member's data."""
+    import io
+    import zipfile
+
+    from ratecraft.sources import archives
+
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr(archives.RATINGS_MEMBER, "1::2::3::4\n" * 500)
+    sound = packed.getvalue()
+    at = 30 + len(archives.RATINGS_MEMBER) + 3
+    damaged = sound[:at] + bytes([sound[at] ^ 255]) + sound[at + 1:]
+    rows = spark.createDataFrame([("a", bytearray(sound)), ("b", bytearray(damaged))], "path string, content binary")
+    assert {r.path: r.status for r in archives.archive_status(rows).collect()} == {"a": "ok", "b": "unreadable"}
+    assert {r.path for r in archives.read_member(rows).collect()} == {"a"}
+
+
+def test_stray_carriage_returns_are_no_part_of_a_number(spark):
+    from ratecraft.sources import lines
+
+    rows = [("f", i, v) for i, v in enumerate(["1::2::3.5::97\r\r", "1\r::2::3::4", "1::2::3::4\r"], 1)]
+    found = lines.parse_rating_lines(spark.createDataFrame(rows, "file string, line_no long, value string")).orderBy("line_no").collect()
+    assert [r.status for r in found] == ["rejected", "rejected", "accepted"]
