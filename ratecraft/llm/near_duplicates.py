@@ -8,10 +8,10 @@ costs little more than one hash per shingle.
 
 Documents that agree in a whole band of coordinates share a bucket.  Each bucket compares its
 members with one leader, the member with most bucket mates overall.  Then each bucket is sorted
-by its members' other bands, and neighbours of different classes are compared, until that links
-nothing new.  So the comparisons grow with the members, not with their pairs.  Links are
-confirmed on the whole shingle sets, and connected documents form a class.  Documents with equal
-shingles are one node throughout.
+by its members' other bands, in three ways, and neighbours of different classes are compared if
+enough of their signatures' coordinates agree.  So the comparisons grow with the members, not with
+their pairs.  Links are confirmed on the whole shingle sets, and connected documents form a class.
+Documents with equal shingles are one node throughout.
 
 * A text of fewer than five words is one shingle; a null, empty or blank text is no duplicate of any.
 * Repeated rows belong to the same class.  A class is named by its smallest id.
@@ -20,6 +20,8 @@ shingles are one node throughout.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,7 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 20, 4
 ORDERS = 3
 REACH = 10
+CERTAINTY = 5.0  # standard deviations that a signature may understate the similarity by before its pair is left out
 
 
 def shingles(block: TextBlock, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,7 +106,7 @@ def dart_signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray,
 
 def _signed(docs: DataFrame, id_col: str, text_col: str, bands: int, band_rows: int, weighted: bool) -> DataFrame:
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("content", T.BinaryType()),
-                           T.StructField("bands", T.ArrayType(T.LongType()))])
+                           T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
 
     def sign(batch):
         for low, high, block in blocks(batch.column(1)):
@@ -116,7 +119,8 @@ def _signed(docs: DataFrame, id_col: str, text_col: str, bands: int, band_rows:
             keys = np.stack([runs(s, band_rows)[::band_rows] for s in signatures]) + np.arange(bands, dtype=np.uint64)
             content = pa.array([s.tobytes() if f else None for s, f in zip(sums, filled)], pa.binary())
             buckets = pa.array([k if f else [] for k, f in zip(keys.astype(np.int64), filled)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), content, buckets], names=schema.names)
+            sketch = pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary())  # a byte of each coordinate
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), content, buckets, sketch], names=schema.names)
 
     return map_batches(docs.select(F.col(id_col), F.col(text_col)), sign, schema)
 
@@ -150,15 +154,11 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(both, compare, T.StructType([*both.schema.fields[:2], T.StructField("similarity", T.DoubleType())]))
 
 
-def _neighbours(members: DataFrame, classes: DataFrame | None, order: int) -> DataFrame:
+def _neighbours(members: DataFrame, order: int, size: int, agreeing: float) -> DataFrame:
     """Pairs of different classes that stand within ``REACH`` places when each bucket is sorted by its members' keys in
-    other bands.  The sort spreads a large bucket over many tasks."""
-    if classes is not None:
-        members = members.join(classes, "node", "left")
-    else:
-        members = members.withColumn("class", F.lit(None).cast(members.schema["node"].dataType))
-    members = members.select("bucket", F.col("keys")[2 * order].alias("next"), F.col("keys")[2 * order + 1].alias("then"), "node",
-                             F.coalesce("class", "node").alias("class"))
+    other bands, and whose sketches have at least ``agreeing`` of ``size`` equal bytes.  The sort spreads a large bucket
+    over many tasks."""
+    members = members.select("bucket", F.col("keys")[2 * order].alias("next"), F.col("keys")[2 * order + 1].alias("then"), "node", "class", "sketch")
     places = ["bucket", "next", "then", "node"]
 
     def pair(batches):
@@ -166,11 +166,14 @@ def _neighbours(members: DataFrame, classes: DataFrame | None, order: int) -> Da
         for batch in batches:
             old = 0 if last is None else len(last)
             table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, size)
             for far in range(1, REACH + 1):
                 begin = max(0, old - far)  # pairs within the rows of the batch before are out already
                 low, high = table.slice(begin, max(0, len(table) - far - begin)), table.slice(begin + far)
                 other = pc.and_(pc.equal(low["bucket"], high["bucket"]), pc.not_equal(low["class"], high["class"]))
-                yield from pa.table({"leader": low["node"], "node": high["node"]}).filter(other).to_batches()
+                at = np.flatnonzero(other.to_numpy())
+                at = at[(sketches[begin + at] == sketches[begin + far + at]).sum(1) >= agreeing]
+                yield from pa.table({"leader": low["node"].take(at), "node": high["node"].take(at)}).to_batches()
             last = table.slice(max(0, len(table) - REACH)).combine_chunks().to_batches()[0]
 
     node = members.schema["node"].dataType
@@ -208,10 +211,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with other shingles that it was linked to.  ``weighted`` lets repeated shingles count in the signatures."""
     work = Workspace(docs.sparkSession)
     signed = work.save(_signed(docs, id_col, text_col, bands, band_rows, weighted), "signed")
-    contents = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands"))
+    contents = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands"),
+                                                                            F.any_value("sketch").alias("sketch"))
     contents = work.save(contents.where("node IS NOT NULL"), "contents")
 
-    # a member's keys in other bands order it within its bucket, in another way in each turn
+    # a member's keys in other bands order it within its bucket, in three ways
     after = F.array(*[F.expr(f"bands[(band + {k}) % {bands}]") for k in range(1, 2 * ORDERS + 1)])
     members = contents.select("node", "bands", F.posexplode("bands").alias("band", "bucket")).select("node", "bucket", after.alias("keys"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -227,18 +231,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranked = members.join(mates, "node")
     leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("mates", "node")).alias("leader"))
     links = linked(ranked.join(leaders, "bucket").where("node != leader").select("leader", "node"), "links-0")
-    classes = None if links.isEmpty() else components(links, work, "classes-0")
-    turn, quiet = 0, 0
-    while quiet < ORDERS:
-        found = linked(_neighbours(members, classes, turn % ORDERS), f"links-{turn + 1}")
-        turn, quiet = turn + 1, quiet + 1
-        if not found.isEmpty():
-            links, quiet = links.unionByName(found), 0
-            classes = components(links, work, f"classes-{turn}")
+    classes = components(links, work, "classes-0").withColumnRenamed("node", "known")
+    places = contents.select("node", "sketch").join(mates.select("node"), "node").join(classes, F.col("node") == F.col("known"), "left")
+    placed = work.save(members.join(places.select("node", "sketch", F.coalesce("class", "node").alias("class")), "node"), "placed")
+    size = bands * band_rows  # weights may lower the agreement of similar sets, so then all neighbours are compared
+    agreeing = 0 if weighted else size * threshold - CERTAINTY * (size * threshold * (1 - threshold)) ** 0.5
+    pairs = reduce(DataFrame.unionByName, [_neighbours(placed, order, size, agreeing) for order in range(ORDERS)])
+    links = links.unionByName(linked(pairs.select(F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("node")), "links-1"))
+    classes = components(links, work, "classes-1")
 
     ids = signed.join(contents.select("content", "node"), "content", "left")
-    if classes is None:
-        return ids.select("id", F.coalesce("node", "id").alias("class"), F.lit(0).cast("long").alias("n_links"))
     degree = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().groupBy("a").agg(F.count("*").alias("n_links"))
     return ids.join(classes.join(degree, F.col("a") == F.col("node"), "left").drop("a"), "node", "left").select(
         "id", F.coalesce("class", "node", "id").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
