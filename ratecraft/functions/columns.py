@@ -43,8 +43,8 @@ def epoch_to_timestamp(epoch_s) -> Column:
 
 
 def days_between(later_s, earlier_s) -> Column:
-    """Signed, fractional days between two epoch-second columns."""
-    return (_col(later_s) - _col(earlier_s)) / F.lit(float(SECONDS_PER_DAY))
+    """Signed, fractional days between two epoch-second columns; doubles, so that no pair of 64-bit times overflows."""
+    return (_col(later_s).cast("double") - _col(earlier_s).cast("double")) / F.lit(float(SECONDS_PER_DAY))
 
 
 def nearest_sunday(epoch_s) -> Column:

@@ -29,6 +29,7 @@ from ratecraft.functions.columns import days_between, genre_tokens, time_bin, us
 from ratecraft.operators.sizing import bounded_broadcast
 
 DEFAULT_BINS = 10
+SCALARS = "mu double, n_train bigint, l1 double, l2 double, width double, a double, b double, n_bins int"
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,10 @@ def genre_effects_regex(item_resid: DataFrame, titles: DataFrame, vocabulary: Da
     )
     vocab = bounded_broadcast(vocabulary.select("genre"))
     matched = strings.join(vocab, F.expr("genres rlike genre"))
-    return matched.groupBy("genre").agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("b_genre"))
+    effects = matched.groupBy("genre").agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("b_genre"))
+    # a token that matches nothing as a pattern, such as 'Cash$', has no rows and no effect
+    return vocabulary.select("genre").distinct().join(effects, "genre", "left").select(
+        "genre", F.coalesce("n", F.lit(0)).alias("n"), "b_genre")
 
 
 def item_genre_sums(titles: DataFrame, genres: DataFrame) -> DataFrame:
@@ -211,8 +215,11 @@ class BiasModel:
             *keep,
         )
 
-    def predict_cold(self, rows: DataFrame) -> DataFrame:
-        """Full-model prediction where any unknown user, item, bin or genre term counts as 0."""
+    def predict_cold(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Full-model prediction where any unknown user, item, bin or genre term counts as 0.
+
+        ``keep`` names further columns of ``rows`` to return.
+        """
         t = with_item_user_terms(rows, self.items, self.users, self.params, self.n_items, how="left")
         bins = bounded_broadcast(self.item_bins.select("item_id", "bin", "b_bin"), self.n_item_bins)
         # one row per catalogue title: Spark broadcasts it only if its size allows
@@ -221,7 +228,11 @@ class BiasModel:
         pred = F.lit(self.mu)
         for term in terms:
             pred = pred + term
-        return t.select("user_id", "item_id", "rating", pred.alias("prediction"))
+        return t.select(*keep, "user_id", "item_id", "rating", pred.alias("prediction"))
+
+    def scalars(self, spark: SparkSession) -> DataFrame:
+        """One row with ``mu``, the number of training rows and the parameters: what the term tables don't hold."""
+        return spark.createDataFrame([(self.mu, self.n_train, *self.params.as_dict().values())], SCALARS)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         p = self.params
@@ -236,6 +247,16 @@ class BiasModel:
         return spark.createDataFrame(row, schema)
 
 
+def load_bias_model(spark: SparkSession, folder: str) -> BiasModel:
+    """The model stored in ``folder``: its scalars and term tables, one Parquet table each.  Nothing is refitted."""
+    stored = spark.read.parquet(f"{folder}/scalars").first().asDict()
+    mu, n_train = stored.pop("mu"), stored.pop("n_train")
+    items, users, item_bins, genres, genre_sums = (
+        spark.read.parquet(f"{folder}/{name}") for name in ("items", "users", "item_bins", "genres", "item_genre_sums"))
+    return BiasModel(BiasParams(**stored), mu, n_train, items, users, item_bins, genres, genre_sums,
+                     items.count(), item_bins.count())
+
+
 def fit_bias_model(train: DataFrame, titles: DataFrame, params: BiasParams = BiasParams(),
                    save=None, regex_genres: bool = False) -> BiasModel:
     """Fit every term on ``train`` at ``params``.

@@ -125,6 +125,7 @@ def exact_svd(resid: DataFrame, k: int = 50) -> ResidualSVD:
         else:
             svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
             s, v = list(svd.s.toArray()), svd.V.toArray()
+        s, v = _measured(matrix, v)
     finally:
         vectors.unpersist()
     pad = k - len(s)
@@ -134,6 +135,19 @@ def exact_svd(resid: DataFrame, k: int = 50) -> ResidualSVD:
     return ResidualSVD([float(x) for x in s], v, items, m, n, energy)
 
 
+def _measured(matrix, v: np.ndarray) -> tuple[list[float], np.ndarray]:
+    """Singular values as the lengths of Z's products with its right vectors, largest first, and the vectors in that order.
+
+    Roots of Gramian eigenvalues would lose half of the digits, so a value of 0 would come out well above rounding.
+    """
+    from pyspark.mllib.linalg import DenseMatrix
+
+    product = matrix.multiply(DenseMatrix(*v.shape, v.ravel(order="F")))
+    lengths = np.asarray(product.computeColumnSummaryStatistics().normL2())
+    order = np.argsort(-lengths, kind="stable")
+    return list(lengths[order]), v[:, order]
+
+
 def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[list[float], np.ndarray]:
     """Top-k singular values and right vectors of Z from its Gramian Z'Z (eigenvalues are squares)."""
     w, u = np.linalg.eigh(gram)
@@ -170,8 +184,9 @@ def low_rank_estimates(pairs: DataFrame, resid: DataFrame, model: ResidualSVD, k
 
 
 def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
-    """n_cells, the largest |Z - Z V V'| over every cell (unrated ones too) and the largest |Z|.
+    """n_cells, the largest |Z - U D V'| over every cell (unrated ones too) and the largest |Z|.
 
+    D holds the model's singular values, and U the columns of Z V scaled to length 1, so a wrong value or vector shows.
     Each user's dense row of length n_cols is rebuilt inside a task with the
     broadcast V, so no (user, item) cross product is ever formed as rows.
     """
@@ -184,6 +199,24 @@ def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
         F.collect_list("col").alias("cols"), F.collect_list("resid").alias("vals")
     )
 
+    def dense(cols, vals):
+        z = np.zeros(n)
+        z[np.asarray(cols, dtype=int)] = np.asarray(vals, dtype=float)
+        return z
+
+    def squares(batches):
+        import pandas as pd
+
+        total = np.zeros(bv.value.shape[1])
+        for b in batches:
+            for cols, vals in zip(b["cols"], b["vals"]):
+                total += (dense(cols, vals) @ bv.value) ** 2
+        yield pd.DataFrame({"q": [total]})
+
+    summed = rows.mapInPandas(squares, "q array<double>").agg(Summarizer.sum(array_to_vector("q")).alias("q")).first()["q"]
+    lengths = np.sqrt(summed.toArray()) if summed is not None else np.zeros(model.k)
+    scale = np.divide(model.singular_values, lengths, out=np.zeros(model.k), where=lengths > 0)
+
     def per_user(batches):
         import pandas as pd
 
@@ -191,9 +224,8 @@ def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
         for b in batches:
             err, mx = 0.0, 0.0
             for cols, vals in zip(b["cols"], b["vals"]):
-                z = np.zeros(n)
-                z[np.asarray(cols, dtype=int)] = np.asarray(vals, dtype=float)
-                zhat = (z @ v) @ v.T
+                z = dense(cols, vals)
+                zhat = ((z @ v) * scale) @ v.T
                 err = max(err, float(np.max(np.abs(z - zhat))) if n else 0.0)
                 mx = max(mx, float(np.max(np.abs(z))) if n else 0.0)
             yield pd.DataFrame({"err": [err], "mx": [mx]})

@@ -185,7 +185,8 @@ def _hybrid(ctx: Prepared):
             stages.select("user_id", "item_id", (F.col("rating") - F.col("pred7")).alias("resid")), "resid7"
         )
         model7 = factorization.exact_svd(resid7, RANK)
-        ctx.ws.save(model7.item_factors(ctx.spark), "svd7/item_factors")
+        item_factors = ctx.ws.save(model7.item_factors(ctx.spark), "svd7/item_factors")
+        ctx.ws.save(factorization.user_factors(resid7, item_factors, model7.n_cols), "svd7/user_factors")
         test_preds = m.predict_stages(ctx.test()).select("user_id", "item_id", "rating", "pred8")
         est = factorization.low_rank_estimates(ctx.test(), resid7, model7)
         hybrid = test_preds.join(est, ["user_id", "item_id"], "left").select(

@@ -11,6 +11,8 @@ from ratecraft.operators.metrics import mae, metrics_table, rmse
 from ratecraft.operators.sizing import bounded_broadcast
 from ratecraft.plans.prepare import Prepared
 from ratecraft.plans.sql_parts import RELEASE_YEAR, SPLITS, TOKENS, d, model, scored
+from ratecraft.sources import lines
+from ratecraft.sources.tables import read_table
 
 LADDER_METHODS = [
     "Naive",
@@ -196,6 +198,13 @@ def predict_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.model().predict_cold(ctx.validation())
 
 
+def score_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored model and score every accepted raw rating line with it, unknown terms counting as 0."""
+    stored = bias.load_bias_model(spark, _ctx(spark, data_dir).model_folder())
+    delivered = lines.accepted_ratings(lines.parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
+    return stored.predict_cold(delivered, keep=("file", "line_no"))
+
+
 def training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training residuals under the plain (unpenalized) item-and-user model."""
     return plain_residuals(_ctx(spark, data_dir).train())

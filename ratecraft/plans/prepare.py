@@ -123,19 +123,26 @@ class Prepared:
         return self.warm().where(F.col("split") == "test").drop("split")
 
     # -- fitted models --------------------------------------------------------
+    @staticmethod
+    def _model_tag(params: bias.BiasParams, regex_genres: bool) -> str:
+        tag = "model_" + "_".join(f"{v}" for v in params.as_dict().values()).replace(".", "p").replace("-", "m")
+        return tag + ("_regex" if regex_genres else "")
+
+    def model_folder(self, params: bias.BiasParams = bias.BiasParams()) -> str:
+        """Where the model of ``params`` is stored, for ``load_bias_model``; it is fitted first if it isn't there."""
+        self.model(params)
+        return self.ws.path(self._model_tag(params, False))
+
     def model(self, params: bias.BiasParams = bias.BiasParams(), regex_genres: bool = False) -> bias.BiasModel:
         """The bias model fitted on train at ``params``; term tables are written under this run."""
         key = (params, regex_genres)
         if key not in self._models:
-            tag = "model_" + "_".join(f"{v}" for v in params.as_dict().values()).replace(".", "p").replace("-", "m")
-            tag += "_regex" if regex_genres else ""
+            tag = self._model_tag(params, regex_genres)
 
             def save(df: DataFrame, name: str) -> DataFrame:
                 return self.ws.save(df, f"{tag}/{name}")
 
             fitted = bias.fit_bias_model(self.train(), self.titles(), params, save=save, regex_genres=regex_genres)
-            self.spark.createDataFrame([params.as_dict()]).coalesce(1).write.mode("errorifexists").json(
-                self.ws.path(f"{tag}/params")
-            )
+            save(fitted.scalars(self.spark).coalesce(1), "scalars")
             self._models[key] = fitted
         return self._models[key]

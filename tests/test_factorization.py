@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -49,6 +51,8 @@ def test_rank_is_capped_and_full_rank_rebuilds(spark):
     assert err.n_cells == dense.size
     assert err.max_abs_error <= 1e-8 * max(1.0, err.max_abs_value)
     assert err.max_abs_value == pytest.approx(np.abs(dense).max())
+    spoiled = replace(model, singular_values=[0.0, *model.singular_values[1:]])
+    assert fz.reconstruction_error(df, spoiled).first().max_abs_error > 0.1
 
 
 def test_randomized_svd_within_one_percent(spark):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import bias
 from ratecraft.operators.metrics import mae, rmse
+from ratecraft.plans import ingest
 from ratecraft.plans import model as model_jobs
+from ratecraft.plans.prepare import Prepared
 from tests.conftest import data_dir
 
 DAY = 86400
@@ -75,6 +77,29 @@ def test_cold_start_predictions(fitted):
     assert err[1] == pytest.approx(0.642094, abs=1e-6)
 
 
+def test_stored_model_scores_like_the_fitted_one(spark):
+    folder = data_dir("sf0.001")
+    ctx = Prepared.of(spark, folder)
+    stored = bias.load_bias_model(spark, ctx.model_folder())
+    assert (stored.mu, stored.n_train, stored.params) == (ctx.model().mu, ctx.model().n_train, bias.BiasParams())
+    new = spark.createDataFrame([("f", n, 1, 2, 3.0, t) for n, t in enumerate([-(2 ** 63), 0, 0, 2 ** 63 - 1])],
+                                "file string, line_no bigint, user_id bigint, item_id bigint, rating double, epoch_s bigint")
+    known = ctx.train().limit(1).first()
+    new = new.withColumn("user_id", F.lit(known.user_id)).withColumn("item_id", F.lit(known.item_id))
+    got = {r.line_no: r.prediction for r in stored.predict_cold(new, keep=("file", "line_no")).collect()}
+    fitted_says = [r.prediction for r in ctx.model().predict_cold(new.where("line_no = 1")).collect()]
+    assert len(got) == 4 and None not in got.values() and got[1] == got[2] == fitted_says[0]
+    assert model_jobs.score_stored_model(spark, folder).count() == ingest.parse_rating_lines(spark, folder).count()
+
+
+def test_pattern_token_without_a_match_keeps_its_row(spark):
+    titles = spark.createDataFrame([(1, "Cash$|War")], "item_id bigint, genres string")
+    sums = spark.createDataFrame([(1, 2, 1.0)], "item_id bigint, n bigint, s double")
+    words = spark.createDataFrame([("Cash$",), ("War",)], "genre string")
+    got = {r.genre: (r.n, r.b_genre) for r in bias.genre_effects_regex(sums, titles, words).collect()}
+    assert got == {"Cash$": (0, None), "War": (2, 0.5)}
+
+
 def test_stage_predictions_add_terms_in_order(fitted):
     m, spark = fitted
     rows = spark.createDataFrame([(1, 30, 3.0, 26 * DAY), (2, 20, 2.5, 36 * DAY)],
