@@ -7,11 +7,12 @@ coordinate with the probability of the sets' (weighted) Jaccard similarity, and
 costs little more than one hash per shingle.
 
 Documents that agree in a whole band of coordinates share a bucket.  Each bucket compares its
-members with one leader, the member with most bucket mates overall.  Then each bucket is sorted
-by its members' other bands, in three ways, and neighbours of different classes are compared if
-enough of their signatures' coordinates agree.  So the comparisons grow with the members, not with
-their pairs.  Links are confirmed on the whole shingle sets, and connected documents form a class.
-Documents with equal shingles are one node throughout.
+members with one leader, the member with most bucket mates overall, which joins most of them to
+classes.  Then every pair of different classes that shares a bucket is compared.  In a small bucket
+these are the pairs with enough equal coordinates.  A large bucket is cut into blocks, and each two
+blocks are compared as a whole in one task, which returns no more links than it has members; so the
+rows grow with the members and blocks, not with the pairs.  Links are confirmed on the whole shingle
+sets, and connected documents form a class.  Documents with equal shingles are one node throughout.
 
 * A text of fewer than five words is one shingle; a null, empty or blank text is no duplicate of any.
 * Repeated rows belong to the same class.  A class is named by its smallest id.
@@ -20,8 +21,6 @@ Documents with equal shingles are one node throughout.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,13 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.llm.text import SPACED_WORD, TextBlock, blocks, map_batches, mix, row_of, runs, within_rows
-from ratecraft.session import Workspace
+from ratecraft.session import Workspace, ship_package
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 20, 4
-ORDERS = 3
-REACH = 10
+SMALL = 32  # members of a bucket whose pairs are compared one by one
+BLOCK = 500  # members of a larger bucket that are compared with as many others in one task
+WIDTH = 4096  # shingles that are counted at a time
 CERTAINTY = 5.0  # standard deviations that a signature may understate the similarity by before its pair is left out
 
 
@@ -154,31 +154,80 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(both, compare, T.StructType([*both.schema.fields[:2], T.StructField("similarity", T.DoubleType())]))
 
 
-def _neighbours(members: DataFrame, order: int, size: int, agreeing: float) -> DataFrame:
-    """Pairs of different classes that stand within ``REACH`` places when each bucket is sorted by its members' keys in
-    other bands, and whose sketches have at least ``agreeing`` of ``size`` equal bytes.  The sort spreads a large bucket
-    over many tasks."""
-    members = members.select("bucket", F.col("keys")[2 * order].alias("next"), F.col("keys")[2 * order + 1].alias("then"), "node", "class", "sketch")
-    places = ["bucket", "next", "then", "node"]
-
+def _pairs_in_small(members: DataFrame, size: int, agreeing: float) -> DataFrame:
+    """All pairs of different classes in buckets of at most ``SMALL`` members whose sketches have at least ``agreeing`` of
+    ``size`` equal bytes."""
     def pair(batches):
         last = None
         for batch in batches:
             old = 0 if last is None else len(last)
             table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, size)
-            for far in range(1, REACH + 1):
+            for far in range(1, SMALL):
                 begin = max(0, old - far)  # pairs within the rows of the batch before are out already
                 low, high = table.slice(begin, max(0, len(table) - far - begin)), table.slice(begin + far)
                 other = pc.and_(pc.equal(low["bucket"], high["bucket"]), pc.not_equal(low["class"], high["class"]))
                 at = np.flatnonzero(other.to_numpy())
                 at = at[(sketches[begin + at] == sketches[begin + far + at]).sum(1) >= agreeing]
                 yield from pa.table({"leader": low["node"].take(at), "node": high["node"].take(at)}).to_batches()
-            last = table.slice(max(0, len(table) - REACH)).combine_chunks().to_batches()[0]
+            last = table.slice(max(0, len(table) - SMALL + 1)).combine_chunks().to_batches()[0]
 
     node = members.schema["node"].dataType
     schema = T.StructType([T.StructField("leader", node), T.StructField("node", node)])
-    return members.repartitionByRange(*places).sortWithinPartitions(*places).mapInArrow(pair, schema)
+    members = members.where(F.col("n") <= SMALL).select("bucket", "node", "class", "sketch")
+    return members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(pair, schema)
+
+
+def similar_forest(sets: list[np.ndarray], classes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all ``sets`` which pairs of different classes with a similarity of ``threshold`` connect."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), count > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), WIDTH):
+        a, b = np.searchsorted(column, [low, low + WIDTH])
+        has = np.zeros((len(sets), WIDTH), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    common = common.astype(float)
+    similar = common / np.maximum(sizes[:, None] + sizes - common, 1) >= threshold
+    similar &= classes[:, None] != classes
+    left, found = np.ones(len(sets), bool), []
+    for start in range(len(sets)):
+        ahead = [start] if left[start] else []
+        left[start] = False
+        while ahead:
+            at = ahead.pop()
+            new = np.flatnonzero(similar[at] & left)
+            left[new] = False
+            found.extend((at, k) for k in new)
+            ahead.extend(new)
+    found = np.array(found, np.int64).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
+def _links_in_large(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links a and b between the classes of each bucket of more than ``SMALL`` members, every two blocks in a task."""
+    members = members.where(F.col("n") > SMALL).select("bucket", "n", "node", "class")
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
+    members = members.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn(
+        "block", F.expr("pmod(xxhash64(node), blocks)"))
+    others = F.explode(F.expr("filter(sequence(0L, blocks - 1), x -> x != block OR blocks = 1)")).alias("other")
+    dealt = members.join(sets, "node").select("bucket", "block", others, "node", "class", "shingles").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "class", "shingles")
+
+    def link(table: pa.Table) -> pa.Table:
+        found = [np.frombuffer(s, np.uint32) for s in table["shingles"].to_pylist()]
+        classes = np.unique(table["class"].to_numpy(), return_inverse=True)[1]
+        a, b = similar_forest(found, classes, threshold)
+        return pa.table({"a": table["node"].take(a), "b": table["node"].take(b)})
+
+    ship_package(members.sparkSession)
+    node = members.schema["node"].dataType
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(link, T.StructType([T.StructField("a", node), T.StructField("b", node)]))
 
 
 def components(links: DataFrame, work: Workspace, name: str = "components") -> DataFrame:
@@ -215,9 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                                             F.any_value("sketch").alias("sketch"))
     contents = work.save(contents.where("node IS NOT NULL"), "contents")
 
-    # a member's keys in other bands order it within its bucket, in three ways
-    after = F.array(*[F.expr(f"bands[(band + {k}) % {bands}]") for k in range(1, 2 * ORDERS + 1)])
-    members = contents.select("node", "bands", F.posexplode("bands").alias("band", "bucket")).select("node", "bucket", after.alias("keys"))
+    members = contents.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = work.save(members.join(shared, "bucket"), "members")
     mates = members.groupBy("node").agg(F.sum("n").alias("mates"))
@@ -234,10 +281,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = components(links, work, "classes-0").withColumnRenamed("node", "known")
     places = contents.select("node", "sketch").join(mates.select("node"), "node").join(classes, F.col("node") == F.col("known"), "left")
     placed = work.save(members.join(places.select("node", "sketch", F.coalesce("class", "node").alias("class")), "node"), "placed")
-    size = bands * band_rows  # weights may lower the agreement of similar sets, so then all neighbours are compared
+    size = bands * band_rows  # weights may lower the agreement of similar sets, so then all pairs are compared
     agreeing = 0 if weighted else size * threshold - CERTAINTY * (size * threshold * (1 - threshold)) ** 0.5
-    pairs = reduce(DataFrame.unionByName, [_neighbours(placed, order, size, agreeing) for order in range(ORDERS)])
+    pairs = _pairs_in_small(placed, size, agreeing)
     links = links.unionByName(linked(pairs.select(F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("node")), "links-1"))
+    links = links.unionByName(work.save(_links_in_large(placed, sets, threshold), "links-2"))
     classes = components(links, work, "classes-1")
 
     ids = signed.join(contents.select("content", "node"), "content", "left")
