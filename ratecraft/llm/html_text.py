@@ -1,7 +1,8 @@
 """Extract the main text of web pages by composite text density.
 
 Text that carries no article content by its markup (scripts, menus, adverts, forms, reader
-comments, ...) is taken out first.  Then every node of the page's tree gets a density: its
+comments, ...) is taken out first; a class, id or role that names such content takes out its
+element only if that does not hold most of the page's articles or text.  Then every node of the page's tree gets a density: its
 characters per tag, lowered where much of it is links.  The node whose children have the
 largest sum of densities is the core of the article.  From there the subtree widens towards
 the body as long as the parents are as dense as the path's threshold, the density of the
@@ -31,7 +32,7 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 #: Elements without article text.
 OUTSIDE = frozenset("""aside button canvas datalist dialog footer form head header iframe input menu nav noscript object script select
     style svg template textarea title""".split())
-#: Words in class, id or role that mark such elements.
+#: Words in class, id or role that mark such elements, or a wrapper around the article ("has-sidebar").
 MARKS = frozenset("""ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices
     popup promo promoted promotion related replies reply search share sharing sidebar social sponsor sponsored subscribe widget""".split())
@@ -42,6 +43,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "option": ({"option"}, {"select"})}
 P_ENDS_AT = BLOCK - {"body", "caption", "html", "legend", "tbody", "td", "tfoot", "th", "thead", "tr"}
+#: A marked element is a wrapper if it holds this share of all articles' text, or of all text in the article, main or page around it.
+ARTICLE_SHARE, TEXT_SHARE = 0.5, 0.8
 _TOKENS = re.compile(r"[a-z0-9]+")
 
 
@@ -50,7 +53,7 @@ class _Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.outside = [-1], ["html"], [False]
+        self.parents, self.tags, self.outside, self.marked = [-1], ["html"], [False], [False]
         self.open = [0]
         self.text: list[tuple[int, str]] = []
 
@@ -66,7 +69,8 @@ class _Tree(HTMLParser):
             k in ("class", "id", "role") and v and not MARKS.isdisjoint(_TOKENS.findall(v.lower())) for k, v in attrs)
         self.parents.append(parent)
         self.tags.append(tag)
-        self.outside.append(self.outside[parent] or tag in OUTSIDE or marked or any(k == "hidden" for k, _ in attrs))
+        self.marked.append(marked)
+        self.outside.append(self.outside[parent] or tag in OUTSIDE or any(k == "hidden" for k, _ in attrs))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
         else:
@@ -90,6 +94,21 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         self.text.append((self.open[-1], data))
 
+    def take_out_marked(self):
+        """Put marked elements outside, but for wrappers of the page's main part."""
+        n = len(self.tags)
+        chars, framed, frame = [0] * n, [0] * n, [0] * n  # framed: characters in the outermost articles or mains below a node
+        for i, text in self.text:
+            chars[i] += (len(text) - text.count(" ")) * (not self.outside[i])
+        for i in range(1, n):
+            frame[i] = self.parents[i] if self.tags[self.parents[i]] in ("article", "main") else frame[self.parents[i]]
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            framed[self.parents[i]] += chars[i] if self.tags[i] in ("article", "main") and not frame[i] else framed[i]
+        for i in range(1, n):
+            wrapper = framed[i] > ARTICLE_SHARE * framed[0] or chars[i] >= TEXT_SHARE * chars[frame[i]]
+            self.outside[i] = self.outside[i] or self.outside[self.parents[i]] or self.marked[i] and not wrapper
+
 
 def _densities(tree: _Tree, inside: list[tuple[int, str]]) -> tuple[list[float], list[bool]]:
     """Link-adjusted characters per tag of every node, and which nodes are lists of links."""
@@ -123,6 +142,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.take_out_marked()
     inside = [(i, t) for i, t in tree.text if not tree.outside[i]]
     if not any(not t.isspace() for _, t in inside):
         return ""
@@ -147,9 +167,11 @@ def main_text(html: str | None) -> str:
                 break
             root = i
 
-    chosen, owner = [False] * len(density), list(range(len(density)))  # owner: the nearest block
+    core = path[0] if path[0] not in (0, body) else root  # link lists beside the article's own text belong to it
+    own, chosen, owner = [False] * len(density), [False] * len(density), list(range(len(density)))  # owner: the nearest block
     for i in range(len(density)):
-        chosen[i] = i == root or i > 0 and chosen[tree.parents[i]] and not menus[i]
+        own[i] = tree.tags[i] == "article" or i == core and i not in (0, body) or i > 0 and own[tree.parents[i]]
+        chosen[i] = i == root or i > 0 and chosen[tree.parents[i]] and (own[i] or not menus[i])
         if i and tree.tags[i] not in BLOCK:
             owner[i] = owner[tree.parents[i]]
     parts: list[list[str]] = []
