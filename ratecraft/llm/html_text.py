@@ -6,7 +6,8 @@ element only if that does not hold most of the page's articles or text.  Then ev
 characters per tag, lowered where much of it is links.  The node whose children have the
 largest sum of densities is the core of the article.  From there the subtree widens towards
 the body as long as the parents are as dense as the path's threshold, the density of the
-body itself, and it never leaves an article or main element.
+body itself.  An article or main element around the core is taken whole, and so are the page's
+other articles that are as dense as the threshold: parts, chapters or posts of one text.
 
 * A null, empty or text-free page gives an empty string.
 * Broken markup is read as browsers do: missing end tags are implied, a cut-off page ends there.
@@ -65,7 +66,7 @@ class _Tree(HTMLParser):
         if tag in ("html", "body") and tag in self.tags:
             return
         parent = self.open[-1]
-        marked = tag not in ("html", "body", "article", "main") and any(
+        marked = tag not in ("html", "body", "main") and any(
             k in ("class", "id", "role") and v and not MARKS.isdisjoint(_TOKENS.findall(v.lower())) for k, v in attrs)
         self.parents.append(parent)
         self.tags.append(tag)
@@ -107,7 +108,7 @@ class _Tree(HTMLParser):
             framed[self.parents[i]] += chars[i] if self.tags[i] in ("article", "main") and not frame[i] else framed[i]
         for i in range(1, n):
             wrapper = framed[i] > ARTICLE_SHARE * framed[0] or chars[i] >= TEXT_SHARE * chars[frame[i]]
-            self.outside[i] = self.outside[i] or self.outside[self.parents[i]] or self.marked[i] and not wrapper
+            self.outside[i] = self.outside[i] or self.outside[self.parents[i]] or self.marked[i] and self.tags[i] != "article" and not wrapper
 
 
 def _densities(tree: _Tree, inside: list[tuple[int, str]]) -> tuple[list[float], list[bool]]:
@@ -159,19 +160,28 @@ def main_text(html: str | None) -> str:
         path.append(tree.parents[path[-1]])
     body = next((i for i in path if tree.tags[i] == "body"), 0)
     frames = [i for i in path if tree.tags[i] == "article"] or [i for i in path if tree.tags[i] == "main"]
+    roots = set()
     if frames:
         root = frames[-1]
+        border = next((i for i in path if tree.tags[i] == "main"), 0)
+        nested, within = [False] * len(density), [not border] * len(density)
+        for i in range(1, len(density)):
+            up = tree.parents[i]
+            nested[i], within[i] = nested[up] or tree.tags[up] == "article", within[up] or i == border
+            if tree.tags[i] == "article" and within[i] and not nested[i] and tree.marked[i] <= tree.marked[root] and density[i] >= density[body]:
+                roots.add(i)
     else:
         for i in path[1:]:
             if density[i] < density[body]:
                 break
             root = i
+    roots.add(root)
 
     core = path[0] if path[0] not in (0, body) else root  # link lists beside the article's own text belong to it
     own, chosen, owner = [False] * len(density), [False] * len(density), list(range(len(density)))  # owner: the nearest block
     for i in range(len(density)):
         own[i] = tree.tags[i] == "article" or i == core and i not in (0, body) or i > 0 and own[tree.parents[i]]
-        chosen[i] = i == root or i > 0 and chosen[tree.parents[i]] and (own[i] or not menus[i])
+        chosen[i] = i in roots or i > 0 and chosen[tree.parents[i]] and (own[i] or not menus[i])
         if i and tree.tags[i] not in BLOCK:
             owner[i] = owner[tree.parents[i]]
     parts: list[list[str]] = []
