@@ -24,13 +24,6 @@ from ratecraft.sources import lines
 log = logging.getLogger(__name__)
 
 
-def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
-
-
 class CommitLog:
     """An append-only table of commit records under ``folder/commits``."""
 
@@ -40,8 +33,10 @@ class CommitLog:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.path)
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)  # columns that older records lack are null
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
 
     def append(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
@@ -136,14 +131,15 @@ class RatingUpserter:
     (epoch_s, received_at, rating); since that rule is a maximum, several
     consecutive days can be merged in one commit with the same result as one
     commit per day.  Each commit writes a new version of the table and then
-    records (version, last day) in the commit log; a restart resumes after the
-    last recorded day.
+    records the version, its last day and that day's number of deliveries in the
+    commit log.  A restart resumes after the last recorded day, or with that day
+    if it has got more deliveries since; merging a row again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store.rstrip("/")
-        self.commits = CommitLog(spark, self.store, "version bigint, last_day bigint, path string, n_rows bigint")
+        self.commits = CommitLog(spark, self.store, "version bigint, last_day bigint, path string, n_rows bigint, n_last_day bigint")
 
     def last_commit(self):
         rows = self.commits.read().orderBy(F.col("version").desc()).limit(1).collect()
@@ -167,14 +163,19 @@ class RatingUpserter:
         while True:
             last = self.last_commit()
             start = first_day if last is None else int(last["last_day"]) + 1
+            if last is not None and commits == 0 and rows.where(F.col("_day") == start - 1).count() != last["n_last_day"]:
+                start -= 1
             if start > last_day or (max_commits is not None and commits >= max_commits):
                 break
             end = min(last_day, start + days_per_commit - 1)
             batch = rows.where((F.col("_day") >= start) & (F.col("_day") <= end))
             version = 0 if last is None else int(last["version"]) + 1
             folder = f"{self.store}/versions/{uuid.uuid4().hex[:12]}"
-            batch.where(~rating_is_valid()).select(*DELIVERY_COLUMNS, rating_reject_reason().alias("reason")).write.parquet(
-                f"{folder}-rejects")
+            rejects = batch.where(~rating_is_valid()).select(*DELIVERY_COLUMNS, rating_reject_reason().alias("reason"))
+            if last is not None and start == last["last_day"]:
+                known = self.commits.read().where(F.col("last_day") >= start).select("path").collect()
+                rejects = rejects.exceptAll(self.spark.read.parquet(*[f"{r['path']}-rejects" for r in known]))
+            rejects.write.parquet(f"{folder}-rejects")
             merged = (
                 self.current().unionByName(batch.where(rating_is_valid()).drop("_day"))
                 .groupBy("user_id", "item_id")
@@ -184,6 +185,6 @@ class RatingUpserter:
             )
             merged.write.parquet(folder)
             n = self.spark.read.parquet(folder).count()
-            self.commits.append([(version, end, folder, n)])
+            self.commits.append([(version, end, folder, n, batch.where(F.col("_day") == end).count())])
             commits += 1
         return self.current()

@@ -39,6 +39,20 @@ def test_upsert_equals_clean_and_resumes(spark, scratch_dir):
     assert up.commits.read().count() > 2
 
 
+def test_upsert_merges_late_rows_of_the_last_day(spark, scratch_dir):
+    noon = dt.datetime(2001, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 3.0, 980_000_000, noon), (2, 1, 9.0, 980_000_000, noon), (1, 1, 4.0, 980_000_009, noon + dt.timedelta(hours=3)),
+            (3, 1, 9.0, 980_000_000, noon + dt.timedelta(hours=4))]
+    schema = "user_id bigint, item_id bigint, rating double, epoch_s bigint, received_at timestamp"
+    store = f"{scratch_dir}/late"
+    for n in (2, 4, 4):
+        up = ingest.RatingUpserter(spark, store)
+        found = up.run(spark.createDataFrame(rows[:n], schema))
+    assert [r.rating for r in found.collect()] == [4.0]
+    paths = [r.path for r in up.commits.read().collect()]
+    assert len(paths) == 2 and spark.read.parquet(*[f"{p}-rejects" for p in paths]).count() == 2
+
+
 def _write_ratings(df, folder):
     os.makedirs(folder, exist_ok=True)
     df.toPandas().to_parquet(os.path.join(folder, "ratings.parquet"), index=False, coerce_timestamps="us",
