@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import (
-    decontamination, html_text, lattice_model, near_duplicates, packing,
-    quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup,
+    decontamination, html_text, importance, lattice_model, near_duplicates, packing,
+    quality_classifier, quality_rules, sentence_pieces, sharding, substring_dedup, suffix_dedup,
 )
 from ratecraft.session import Workspace
 from ratecraft.sources.tables import read_table
@@ -91,3 +91,18 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of all longer documents that looks most like the benchmark, ranked, and the weight and score of every document."""
+    found = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number and checksum of each document's token ids, and the checksum of the text they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return sentence_pieces.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
