@@ -15,6 +15,7 @@ more than a look-up for each word.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,36 +35,43 @@ SLICE_IDS = 1 << 20
 _CHUNK, _BORDER = re.compile(r" +[^ ]*"), re.compile(r"(?<! ) ")
 
 
-class ChunkTable(dict):
+class ChunkTable:
     """The ids of each chunk met so far, as the bytes of 32-bit numbers."""
 
     def __init__(self, model_file: str):
         import sentencepiece
 
-        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         kinds = [(i, self.model.id_to_piece(i)) for i in range(self.model.vocab_size())]
         if any(re.search(f"[^{MARK}]{MARK}", piece) for _, piece in kinds) or self.model.encode("  a") == self.model.encode("a"):
             raise ValueError("pieces of this model reach over white space, or it drops white space")
         self.pieces = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i)
                        else piece.replace(MARK, " ").encode() for i, piece in kinds]
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= TABLE_CHUNKS:
-            self.clear()
-        ids = self.model.encode(chunk[1:]) if len(chunk) > 1 else [self.model.piece_to_id(MARK)]  # the model adds the first mark
-        self[chunk] = found = np.array(ids, "<i4").tobytes()
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        text, at, found = " " + text.replace(MARK, " ") if text else "", 0, []
-        while at < len(text):
-            border = _BORDER.search(text, at + WINDOW)
-            end = border.start() if border else len(text)
-            found.append(b"".join(map(self.__getitem__, _CHUNK.findall(text, at, end))))
-            at = end
-        return np.frombuffer(b"".join(found), "<i4")
+        self.ids: dict[str, bytes] = {}
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Segment the chunks that the table lacks."""
+        if len(self.ids) >= TABLE_CHUNKS:
+            self.ids = {}
+        new = list(chunks.difference(self.ids))
+        for chunk, ids in zip(new, self.model.encode([c[1:] for c in new], num_threads=1)):  # the model adds the first mark
+            self.ids[chunk] = array("i", ids).tobytes()
+        if " " in chunks:  # but not to nothing
+            self.ids[" "] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
+
+    def _join(self, parts: list[str]) -> list[bytes]:
+        chunks = [_CHUNK.findall(p) for p in parts]
+        self._learn(set().union(*chunks))
+        return [b"".join(map(self.ids.__getitem__, c)) for c in chunks]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        marked = [" " + t.replace(MARK, " ") if t else "" for t in texts]
+        found = self._join([t if len(t) <= WINDOW else "" for t in marked])
+        for i, text in enumerate(marked):
+            if len(text) > WINDOW:
+                found[i] = b"".join(self._join([part])[0] for part in _parts(text))
+        return [np.frombuffer(x, np.int32) for x in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; those of broken characters are left to the model."""
@@ -76,6 +84,16 @@ class ChunkTable(dict):
             return self.model.decode(ids)
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of at least ``WINDOW`` characters that end where a chunk does."""
+    at = 0
+    while at < len(text):
+        border = _BORDER.search(text, at + WINDOW)
+        end = border.start() if border else len(text)
+        yield text[at:end]
+        at = end
+
+
 @lru_cache(maxsize=1)
 def _table(model_file: str) -> ChunkTable:
     return ChunkTable(model_file)
@@ -97,7 +115,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids:
     def encode(batch):
         texts = batch.column(at)
         for low, high in _slices(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)):
-            found = [_table(model_file).encode(t or "") for t in texts[low:high].to_pylist()]
+            found = _table(model_file).encode([t or "" for t in texts[low:high].to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found), pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, lists], names=[*batch.schema.names, name])
 

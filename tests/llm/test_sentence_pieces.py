@@ -30,7 +30,7 @@ def test_ids_and_texts_equal_the_models(spark, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "TABLE_CHUNKS", 50)
     monkeypatch.setattr(sentence_pieces, "WINDOW", 7)
     table = sentence_pieces.ChunkTable(file)
-    for text in texts[1:]:
-        assert table.encode(text).tolist() == model.encode(text)
+    for k in range(1, 3000, 10):
+        assert [ids.tolist() for ids in table.encode(texts[k:k + 10])] == [model.encode(t) for t in texts[k:k + 10]]
     for ids in ([1, 264, 2], [0, 264], [3 + 0xE2, 264], []):  # control, unknown and broken ones
         assert table.decode(np.array(ids, "<i4")) == model.decode(ids)
