@@ -186,26 +186,31 @@ def _hybrid(ctx: Prepared):
         )
         model7 = factorization.exact_svd(resid7, RANK)
         item_factors = ctx.ws.save(model7.item_factors(ctx.spark), "svd7/item_factors")
-        ctx.ws.save(factorization.user_factors(resid7, item_factors, model7.n_cols), "svd7/user_factors")
+        user_factors = ctx.ws.save(factorization.user_factors(resid7, item_factors, model7.n_cols), "svd7/user_factors")
         test_preds = m.predict_stages(ctx.test()).select("user_id", "item_id", "rating", "pred8")
         est = factorization.low_rank_estimates(ctx.test(), resid7, model7)
         hybrid = test_preds.join(est, ["user_id", "item_id"], "left").select(
             "user_id", "item_id", "rating", "pred8",
             (F.col("pred8") + F.coalesce(F.col("estimate"), F.lit(0.0))).alias("prediction"),
         )
-        return ctx.ws.save(hybrid, "hybrid"), model7
+        return ctx.ws.save(hybrid, "hybrid"), model7, user_factors, item_factors
     return _memo(ctx, "hybrid", build)
 
 
+def hybrid_factors(ctx: Prepared) -> tuple[DataFrame, DataFrame]:
+    """user_id and p, and item_id and v: the factors that the hybrid model adds to the full model."""
+    return _hybrid(ctx)[2:]
+
+
 def predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-model test predictions plus the rank-50 estimate of the stage-7 training residuals."""
-    hybrid, _ = _hybrid(_ctx(spark, data_dir))
+    hybrid = _hybrid(_ctx(spark, data_dir))[0]
     return hybrid.select("user_id", "item_id", "rating", "prediction")
 
 
 def hybrid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of the full model and of the hybrid, with the variance share of the stage-7 factors."""
-    hybrid, model7 = _hybrid(_ctx(spark, data_dir))
+    hybrid, model7, *_ = _hybrid(_ctx(spark, data_dir))
     share = sum(s * s for s in model7.singular_values) / model7.total_sq if model7.total_sq > 0 else None
     table = metrics_table(hybrid, [(0, "Full model", "pred8"), (1, "Full model + matrix factorization", "prediction")],
                           id_col="_i")
