@@ -2,7 +2,7 @@
 
 Text that carries no article content by its markup (scripts, menus, adverts, forms, reader
 comments, ...) is taken out first; a class, id or role that names such content takes out its
-element only if that does not hold most of the page's articles or text.  Then every node of the page's tree gets a density: its
+element only if that does not hold most of the page's articles or text, but reader comments always go.  Then every node of the page's tree gets a density: its
 characters per tag, lowered where much of it is links.  The node whose children have the
 largest sum of densities is the core of the article.  From there the subtree widens towards
 the body as long as the parents are as dense as the path's threshold, the density of the
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,9 +35,12 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 OUTSIDE = frozenset("""aside button canvas datalist dialog footer form head header iframe input menu nav noscript object script select
     style svg template textarea title""".split())
 #: Words in class, id or role that mark such elements, or a wrapper around the article ("has-sidebar").
-MARKS = frozenset("""ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices
-    popup promo promoted promotion related replies reply search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+MARKS = frozenset("""ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices
+    popup promo promoted promotion related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+#: Words that mark reader comments, which are never a wrapper, and neighbouring words that only tell whether a page has some.
+COMMENTS = frozenset("comment comments disqus replies reply".split())
+STATES = frozenset("closed disabled enabled has hide no off on open show with without".split())
 #: Elements that are menus if they hold little but links.
 LISTS = frozenset("div dl ol section table ul".split())
 #: A start tag of the first kind ends an open element of the second, unless one of the third stands between.
@@ -49,13 +53,18 @@ ARTICLE_SHARE, TEXT_SHARE = 0.5, 0.8
 _TOKENS = re.compile(r"[a-z0-9]+")
 
 
+def _marks_comments(names: str) -> bool:
+    """Whether a class, id or role names reader comments: "comments" and "comment-list", but not "has-comments"."""
+    return any(not COMMENTS.isdisjoint(words) and STATES.isdisjoint(words) for words in map(_TOKENS.findall, names.split()))
+
+
 class _Tree(HTMLParser):
     """The page's nodes in page order, as lists of parents and tags, and its text with the node that holds it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.outside, self.marked = [-1], ["html"], [False], [False]
-        self.open = [0]
+        self.open, self.counts = [0], Counter()  # open elements, and how many there are of each tag
         self.text: list[tuple[int, str]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -66,23 +75,28 @@ class _Tree(HTMLParser):
         if tag in ("html", "body") and tag in self.tags:
             return
         parent = self.open[-1]
-        marked = tag not in ("html", "body", "main") and any(
-            k in ("class", "id", "role") and v and not MARKS.isdisjoint(_TOKENS.findall(v.lower())) for k, v in attrs)
+        names = [v.lower() for k, v in attrs if k in ("class", "id", "role") and v and tag not in ("html", "body", "main")]
+        marked = any(not MARKS.isdisjoint(_TOKENS.findall(v)) for v in names)
         self.parents.append(parent)
         self.tags.append(tag)
         self.marked.append(marked)
-        self.outside.append(self.outside[parent] or tag in OUTSIDE or any(k == "hidden" for k, _ in attrs))
+        page_part = tag in OUTSIDE and not (tag == "header" and self.counts["article"])  # an article's own header has its headline
+        self.outside.append(self.outside[parent] or page_part or any(map(_marks_comments, names)) or any(k == "hidden" for k, _ in attrs))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.counts[tag] += 1
         else:
             self.text.append((len(self.tags) - 1, " "))
 
     def _end(self, tags, borders):
+        if not any(self.counts[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[i]]
             if tag in tags:
                 if tag in BLOCK:
                     self.text.append((self.open[i], " "))  # so that an empty block parts the text around it
+                self.counts.subtract(self.tags[k] for k in self.open[i:])
                 del self.open[i:]
                 return
             if tag in borders:

@@ -66,9 +66,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in shards of at most 64 MiB of text, and tell the shard of each."""
-    path = Workspace(spark).path("document-shards")
-    sharding.write_shards(sharding.assign_shards(read_table(spark, data_dir, "documents")), path)
-    return spark.read.parquet(path).select("doc_id", F.col("shard.name").alias("shard"), F.col("shard.bytes").alias("shard_bytes"),
+    path, sharded = Workspace(spark).path("document-shards"), sharding.assign_shards(read_table(spark, data_dir, "documents"))
+    sharding.write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path).select("doc_id", F.col("shard.name").alias("shard"), F.col("shard.bytes").alias("shard_bytes"),
                                            F.col("shard.n_rows").alias("shard_rows"))
 
 
