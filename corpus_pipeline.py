@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import decontamination, near_duplicates, packing, quality_rules, substring_dedup
+from ratecraft.llm.text import free_name
 from ratecraft.session import Workspace
 from ratecraft.sources.tables import read_table
 
@@ -27,18 +28,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
+    """Keep the document with the smallest id of each group of near duplicates, and one row of repeated ones; rows without an id stay."""
     found = near_duplicates.near_duplicates(docs)
     copies = found.where(F.col("id") != F.col("class")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = left.groupBy("doc_id").count().where("count > 1").select("doc_id")  # few or none, so only their texts are moved
+    return left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing else goes."""
-    name = next(n for n in ("removed", "removed_passages") if n not in docs.columns)
+    name = free_name(docs, "removed")
     cut = substring_dedup.remove_repeats(docs, removed=name)
     left = cut.where(F.col(name)["n_removed"].isNull() | (F.col(name)["n_removed"] == 0) | (F.trim("text") != "")).drop(name)
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
