@@ -46,3 +46,34 @@ def test_loess_fallbacks(spark):
     ties = spark.createDataFrame([(1.0, 1.0)] * 6 + [(2.0, 3.0), (3.0, 4.0)], "x double, y double")
     out = {(r.x, r.smooth) for r in smoothing.loess(ties, "x", "y").collect()}
     assert (1.0, 1.0) in out
+
+
+@pytest.mark.parametrize("blocks", [None, 1, 60])
+def test_many_skewed_points_match_direct_solve(spark, blocks):
+    """Most points lie close together and some far out; blocks above 14 points are replaced by stand-ins."""
+    rng = np.random.default_rng(8)
+    x = np.exp(rng.normal(0, 2, 3000)).round(3)
+    y = 3 + np.sin(np.log(x)) + rng.normal(0, 0.3, 3000)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    got = {r.x: r.smooth for r in smoothing.loess(df, "x", "y", blocks=blocks).collect()}
+    for a in [x.min(), x.max(), *rng.choice(x, 60)]:
+        assert got[a] == pytest.approx(smoothing_by_lstsq(x, y, a), rel=1e-9, abs=1e-9)
+
+
+def smoothing_by_lstsq(x, y, x0):
+    """All points at once, with a decomposition that keeps more digits than the normal equations."""
+    d = np.abs(x - x0)
+    h = np.sort(d)[math.floor(0.75 * len(x)) - 1]
+    w = np.where(d < h, (1 - np.minimum(d / h, 1) ** 3) ** 3, 0)
+    t = (x - np.average(x, weights=w)) / h
+    t0 = (x0 - np.average(x, weights=w)) / h
+    t, t0 = t / np.abs(t[w > 0]).max(), t0 / np.abs(t[w > 0]).max()
+    coefficients, *_ = np.linalg.lstsq(np.sqrt(w)[:, None] * np.stack([t ** 0, t, t * t], 1), np.sqrt(w) * y, rcond=None)
+    return coefficients @ [1, t0, t0 * t0]
+
+
+def test_points_without_x_or_y(spark):
+    rows = [(float(k), float(k * k)) for k in range(8)] + [(None, 5.0), (3.5, None)]
+    found = {(r.x, r.y): r.smooth for r in smoothing.loess(spark.createDataFrame(rows, "x double, y double"), "x", "y").collect()}
+    assert found[None, 5.0] == 5 and found[3.5, None] == pytest.approx(12.25) and len(found) == 10
+    assert smoothing.loess(spark.createDataFrame([], "x double, y double"), "x", "y").count() == 0
