@@ -1,19 +1,15 @@
 """Truncated SVD of the zero-filled user-by-item residual matrix, and rank-k estimates from it.
 
-The matrix Z is never made dense.  It lives as a long table
-``(user_id, item_id, resid)``; unrated cells are zero.
-
-* Exact SVD: sparse rows go to MLlib's distributed ``RowMatrix.computeSVD``
-  (ARPACK over repeated distributed Gramian-vector products).  Only the right
-  factor V (items x k) reaches the driver; the item count is bounded by the
-  catalogue.
-* Randomized SVD (Halko, Martinsson and Tropp, 2011): the range of Z is found
-  from products with a random items x l matrix drawn on the executors, each
-  product being a join of Z with a factor table plus a grouped vector sum;
-  only l x l matrices are decomposed on the driver.
-* A rank-k estimate of a cell is ``(Z V)(u) . V(i)``: user factors ``Z V`` are
-  one join and a per-user vector sum, and each wanted pair is two joins and a
-  dot product, all JVM-side.
+The matrix Z is never made dense.  It lives as a long table ``(user_id, item_id, resid)``; unrated cells are
+zero.  Blocks of vectors over users or items are tables too, with an array column, and Z times a block is a
+join and a grouped vector sum.  Only small square matrices, whose size depends on the rank alone, reach Spark's driver.
+
+* Exact SVD: block Lanczos.  A random block of item vectors is multiplied by Z'Z again and again, each product is made
+  orthogonal to all blocks before it, and the singular values are read from Z'Z in the space of all blocks.  The
+  search ends when another block changes none of them.
+* Randomized SVD (Halko, Martinsson and Tropp, 2011): the same products, but only the last block is kept.
+* A rank-k estimate of a cell is ``(Z V)(u) . V(i)``: user factors ``Z V`` are one join and a per-user vector sum, and
+  each wanted pair is two joins and a dot product.
 """
 
 from __future__ import annotations
@@ -21,18 +17,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.sizing import bounded_broadcast
-from ratecraft.session import ship_package, work_root
+from ratecraft.session import Workspace, ship_package, work_root
 
-MAX_FACTOR_ROWS = 2_000_000
-# Up to this many items the exact SVD eigen-decomposes the n x n Gramian Z'Z, built in one
-# tree-aggregated pass (at most 8 * n^2 bytes per task); above it ARPACK iterates instead.
-GRAMIAN_MAX_ITEMS = 6_000
+#: Vectors of a block beyond the rank that is asked for; they speed up the last values.
+SPARE = 15
+#: Largest change of a singular value, as a share of the first, at which it counts as found; each step leaves a hundredth of the error or less.
+SETTLED = 1e-10
 
 
 def residual_rows(resid: DataFrame) -> DataFrame:
@@ -52,19 +49,12 @@ def residual_rows(resid: DataFrame) -> DataFrame:
     )
 
 
-def item_index(resid: DataFrame) -> DataFrame:
-    """Dense 0-based column index of every item of Z, in item order (bounded by the catalogue)."""
-    items = resid.select("item_id").distinct()
-    return items.select("item_id", (F.row_number().over(Window.orderBy("item_id")) - 1).alias("col"))
-
-
 @dataclass
 class ResidualSVD:
     """Leading singular values of Z and its right factor, with Z's size."""
 
     singular_values: list[float]
-    v: np.ndarray                 # n_cols x k
-    items: DataFrame              # item_id, col
+    factors: DataFrame            # item_id, v: the item's row of the right factor
     n_rows: int
     n_cols: int
     total_sq: float               # sum of resid^2 over Z = sum of all squared singular values
@@ -77,12 +67,9 @@ class ResidualSVD:
         rows = [(c + 1, float(s)) for c, s in enumerate(self.singular_values)]
         return spark.createDataFrame(rows, "component int, singular_value double")
 
-    def item_factors(self, spark: SparkSession, k: int | None = None) -> DataFrame:
+    def item_factors(self, k: int | None = None) -> DataFrame:
         """item_id, v: the item's row of V restricted to the first k components."""
-        k = self.k if k is None else k
-        pdf_rows = [(int(c), [float(x) for x in self.v[c, :k]]) for c in range(self.n_cols)]
-        cols = spark.createDataFrame(pdf_rows, "col int, v array<double>")
-        return self.items.join(F.broadcast(cols), "col").select("item_id", "v")
+        return self.factors if k is None else self.factors.select("item_id", F.slice("v", 1, k).alias("v"))
 
 
 def _shape_and_energy(resid: DataFrame) -> tuple[int, int, float]:
@@ -94,76 +81,81 @@ def _shape_and_energy(resid: DataFrame) -> tuple[int, int, float]:
     return int(row["m"]), int(row["n"]), float(row["e"] or 0.0)
 
 
-def exact_svd(resid: DataFrame, k: int = 50) -> ResidualSVD:
+def exact_svd(resid: DataFrame, k: int = 50, seed: int = 1978) -> ResidualSVD:
     """Top-k singular values and right vectors of Z (k capped at the smaller dimension)."""
-    from pyspark.mllib.linalg import SparseVector
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = resid.sparkSession
+    work = Workspace(resid.sparkSession)
     m, n, energy = _shape_and_energy(resid)
     k = max(0, min(k, m, n))
-    items = item_index(resid)
-    if n > MAX_FACTOR_ROWS:
-        raise ValueError(f"{n} items is more than the right factor may hold")
-    items = spark.createDataFrame(items.collect(), "item_id bigint, col int")
+    items = resid.select("item_id").distinct()
     if k == 0:
-        return ResidualSVD([], np.zeros((n, 0)), items, m, n, energy)
-    cells = resid.join(F.broadcast(items), "item_id").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("col", "resid"))).alias("c")
-    )
-    width = n
-    vectors = cells.select(F.col("c.col").alias("i"), F.col("c.resid").alias("v")).rdd.map(
-        lambda r: SparseVector(width, r.i, r.v)
-    )
-    work_root(spark)
-    vectors.cache()
-    vectors.checkpoint()
-    try:
-        matrix = RowMatrix(vectors, numRows=m, numCols=n)
-        if n <= GRAMIAN_MAX_ITEMS:
-            s, v = _svd_from_gramian(matrix.computeGramianMatrix().toArray(), k)
-        else:
-            svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
-            s, v = list(svd.s.toArray()), svd.V.toArray()
-        s, v = _measured(matrix, v)
-    finally:
-        vectors.unpersist()
-    pad = k - len(s)
-    if pad > 0:
-        s += [0.0] * pad
-        v = np.hstack([v, np.zeros((n, pad))])
-    return ResidualSVD([float(x) for x in s], v, items, m, n, energy)
-
-
-def _measured(matrix, v: np.ndarray) -> tuple[list[float], np.ndarray]:
-    """Singular values as the lengths of Z's products with its right vectors, largest first, and the vectors in that order.
-
-    Roots of Gramian eigenvalues would lose half of the digits, so a value of 0 would come out well above rounding.
-    """
-    from pyspark.mllib.linalg import DenseMatrix
-
-    product = matrix.multiply(DenseMatrix(*v.shape, v.ravel(order="F")))
-    lengths = np.asarray(product.computeColumnSummaryStatistics().normL2())
+        return ResidualSVD([], items.select("item_id", F.array().cast("array<double>").alias("v")), m, n, energy)
+    resid = _cells(resid, work)
+    block = work.save(_orthonormal(work, gaussian_rows(items, "item_id", min(k + SPARE, n), seed), "start"), "basis")
+    basis, inner, before, step = block, np.zeros((0, 0)), None, 0
+    while True:
+        product = work.save(times_users(resid, user_factors(resid, block, n)), f"product-{step}")
+        both = basis.withColumnRenamed("v", "q").join(product, "item_id")
+        share = _cross(both, "q", "v")  # Z'Z between all blocks and the last one
+        grown = np.zeros((len(share), len(share)))
+        grown[:len(inner), :len(inner)] = inner
+        grown[:, len(inner):], grown[len(inner):] = share, share.T
+        inner = (grown + grown.T) / 2
+        values, vectors = np.linalg.eigh(inner)
+        values = np.sqrt(np.maximum(values[::-1][:k], 0))
+        if len(inner) >= n or before is not None and np.all(np.abs(values - before) <= SETTLED * values[0]):
+            break
+        before = values if len(values) == k else None
+        rest = work.save(_minus(both, share), f"rest-{step}")
+        rest = _minus(rest, _cross(rest, "q", "v"))  # once more, for what rounding left
+        block = _orthonormal(work, rest.select("item_id", "v"), f"block-{step}", np.sqrt(np.abs(inner).max()))
+        if block is None:  # the blocks hold all that Z has
+            break
+        basis = work.save(basis.join(block.withColumnRenamed("v", "w"), "item_id").select("item_id", F.concat("v", "w").alias("v")), f"basis-{step}")
+        block, step = basis.select("item_id", F.slice("v", len(inner) + 1, len(inner)).alias("v")), step + 1
+    right = vectors[:, ::-1][:, :k]
+    right = np.hstack([right, np.zeros((len(right), k - right.shape[1]))])
+    factors = work.save(_apply(basis, "v", right), "unordered")
+    lengths = _lengths(user_factors(resid, factors, n), k)
     order = np.argsort(-lengths, kind="stable")
-    return list(lengths[order]), v[:, order]
+    return ResidualSVD([float(x) for x in lengths[order]], work.save(_apply(factors, "v", np.eye(k)[:, order]), "factors"), m, n, energy)
+
 
+def _lengths(users: DataFrame, k: int) -> np.ndarray:
+    """The lengths of the columns of Z V, which are its singular values.
 
-def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[list[float], np.ndarray]:
-    """Top-k singular values and right vectors of Z from its Gramian Z'Z (eigenvalues are squares)."""
-    w, u = np.linalg.eigh(gram)
-    order = np.argsort(w)[::-1][:k]
-    values = np.sqrt(np.clip(w[order], 0.0, None))
-    return [float(x) for x in values], u[:, order]
+    Roots of the eigenvalues of Z'Z would lose half of the digits, so a value of 0 would come out well above rounding."""
+    squares = users.select(array_to_vector(F.transform("p", lambda x: x * x)).alias("p")).agg(Summarizer.sum(F.col("p"))).first()[0]
+    return np.sqrt(squares.toArray()) if squares is not None else np.zeros(k)
 
 
 def user_factors(resid: DataFrame, item_factors: DataFrame, n_items: int | None = None) -> DataFrame:
     """user_id, p = sum over the user's cells of resid * V(item)  (the user's row of Z V)."""
-    scaled = resid.join(bounded_broadcast(item_factors, n_items), "item_id").select(
-        "user_id", array_to_vector(F.transform("v", lambda x: x * F.col("resid"))).alias("pv")
-    )
-    return scaled.groupBy("user_id").agg(Summarizer.sum(F.col("pv")).alias("pv")).select(
-        "user_id", vector_to_array("pv").alias("p")
-    )
+    return _summed(resid.join(bounded_broadcast(item_factors, n_items, vector="v"), "item_id"), "v", "user_id", "p")
+
+
+def times_users(resid: DataFrame, users: DataFrame) -> DataFrame:
+    """item_id, v = sum over the item's cells of resid * P(user)  (the item's row of Z' P)."""
+    return _summed(resid.join(users, "user_id"), "p", "item_id", "v")
+
+
+def _summed(cells: DataFrame, vector: str, key: str, out: str) -> DataFrame:
+    """The sum of resid * vector by key.  Each task adds up what it can before the shuffle."""
+    def add(batches):
+        for batch in batches:
+            if len(batch):
+                keys, scaled = batch.column(0).to_numpy(), _matrix(batch.column(2)) * batch.column(1).to_numpy()[:, None]
+                order = np.argsort(keys, kind="stable")
+                first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[order][first]), _lists(np.add.reduceat(scaled[order], first))], names=[key, "part"])
+
+    ship_package(cells.sparkSession)
+    parts = cells.select(F.col(key).cast("long"), "resid", vector).mapInArrow(add, f"{key} long, part array<double>")
+    return parts.groupBy(key).agg(Summarizer.sum(array_to_vector("part")).alias("sum")).select(key, vector_to_array("sum").alias(out))
+
+
+def _cells(resid: DataFrame, work: Workspace) -> DataFrame:
+    """Z with each user's cells side by side, so that a task meets most of them at once."""
+    return work.save(resid.select("user_id", "item_id", "resid").repartition("user_id").sortWithinPartitions("user_id"), "cells")
 
 
 def dot(a: F.Column, b: F.Column) -> F.Column:
@@ -172,12 +164,11 @@ def dot(a: F.Column, b: F.Column) -> F.Column:
 
 def low_rank_estimates(pairs: DataFrame, resid: DataFrame, model: ResidualSVD, k: int | None = None) -> DataFrame:
     """Rank-k estimate of Z at each (user_id, item_id) of ``pairs`` whose user and item are in Z."""
-    spark = resid.sparkSession
-    vf = model.item_factors(spark, k)
+    vf = model.item_factors(k)
     pf = user_factors(resid, vf, model.n_cols)
     return (
         pairs.select("user_id", "item_id")
-        .join(bounded_broadcast(vf, model.n_cols), "item_id")
+        .join(bounded_broadcast(vf, model.n_cols, vector="v"), "item_id")
         .join(pf, "user_id")
         .select("user_id", "item_id", dot(F.col("p"), F.col("v")).alias("estimate"))
     )
@@ -189,12 +180,14 @@ def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
     D holds the model's singular values, and U the columns of Z V scaled to length 1, so a wrong value or vector shows.
     Each user's dense row of length n_cols is rebuilt inside a task with the
     broadcast V, so no (user, item) cross product is ever formed as rows.
+    It is a check for samples, whose number of items is bounded.
     """
     spark = resid.sparkSession
     ship_package(spark)
-    items = model.items
     n = model.n_cols
-    bv = spark.sparkContext.broadcast(model.v)
+    right = model.item_factors().toPandas()  # of a sample
+    items = spark.createDataFrame([(int(i), c) for c, i in enumerate(right["item_id"])], "item_id long, col int")
+    bv = spark.sparkContext.broadcast(np.stack(right["v"]) if n else np.zeros((0, 0)))
     rows = resid.join(F.broadcast(items), "item_id").groupBy("user_id").agg(
         F.collect_list("col").alias("cols"), F.collect_list("resid").alias("vals")
     )
@@ -238,41 +231,75 @@ def reconstruction_error(resid: DataFrame, model: ResidualSVD) -> DataFrame:
     )
 
 
-def _gram(df: DataFrame, col: str, l: int) -> np.ndarray:
-    """Sum over rows of the outer product of the array column ``col`` with itself (l x l).
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-    Each task adds up its own rows with one NumPy product and emits a single
-    l x l partial; only those partials reach the driver.
-    """
-    def partial(batches):
-        import pandas as pd
 
-        g = np.zeros((l, l))
-        for b in batches:
-            if len(b):
-                m = np.vstack(b[col].to_numpy())
-                g += m.T @ m
-        yield pd.DataFrame({"g": [g.ravel()]})
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), pa.array(matrix.ravel()))
 
-    parts = df.select(col).mapInPandas(partial, "g array<double>").collect()
-    total = np.zeros((l, l))
-    for r in parts:
-        total += np.asarray(r["g"]).reshape(l, l)
-    return total
+
+def _cross(df: DataFrame, a: str, b: str) -> np.ndarray:
+    """A'B of two array columns over all rows.  Each task multiplies its own rows, and the products are added on the executors."""
+    def multiply(batches):
+        total = 0
+        for batch in batches:
+            if len(batch):
+                total = total + _matrix(batch.column(0)).T @ _matrix(batch.column(1))
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), _lists(total)], names=["i", "row"])
+
+    ship_package(df.sparkSession)
+    parts = df.select(F.col(a).alias("a"), F.col(b).alias("b")).mapInArrow(multiply, "i long, row array<double>")
+    rows = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("row")).alias("row")).collect()  # one for each entry of the column
+    return np.stack([r["row"].toArray() for r in sorted(rows, key=lambda r: r["i"])]) if rows else np.zeros((0, 0))
+
+
+def _gram(df: DataFrame, col: str) -> np.ndarray:
+    """Sum over rows of the outer product of the array column ``col`` with itself."""
+    return _cross(df, col, col)
 
 
 def _apply(df: DataFrame, col: str, mat: np.ndarray) -> DataFrame:
     """Multiply every row vector of ``col`` by the small broadcast matrix ``mat`` from the right."""
-    bm = df.sparkSession.sparkContext.broadcast(mat)
+    shared, at = df.sparkSession.sparkContext.broadcast(mat), df.columns.index(col)
 
     def apply(batches):
-        for b in batches:
-            if len(b):
-                m = np.vstack(b[col].to_numpy()) @ bm.value
-                b = b.assign(**{col: list(m)})
-            yield b
+        for batch in batches:
+            if len(batch):
+                columns = batch.columns
+                columns[at] = _lists(_matrix(batch.column(at)) @ shared.value)
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return df.mapInPandas(apply, df.schema)
+    ship_package(df.sparkSession)
+    return df.mapInArrow(apply, df.schema)
+
+
+def _minus(both: DataFrame, share: np.ndarray) -> DataFrame:
+    """item_id, q and v, without the share of v that lies in the directions of q."""
+    shared = both.sparkSession.sparkContext.broadcast(share)
+
+    def subtract(batches):
+        for batch in batches:
+            if len(batch):
+                left = _matrix(batch.column(2)) - _matrix(batch.column(1)) @ shared.value
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], _lists(left)], names=batch.schema.names)
+
+    return both.select("item_id", "q", "v").mapInArrow(subtract, "item_id long, q array<double>, v array<double>")
+
+
+def _orthonormal(work: Workspace, df: DataFrame, name: str, scale: float = 0.0) -> DataFrame | None:
+    """item_id and v with orthonormal columns that span those of ``df``; None if nothing above rounding is left of them.
+
+    Directions at rounding level, as a share of the longest or of ``scale`` squared, are dropped."""
+    base = work.save(df, f"{name}-raw")
+    w, u = np.linalg.eigh(_gram(base, "v"))
+    keep = w > max(w.max(initial=0) * 1e-12, (scale ** 2 * 1e-13) ** 2)
+    if not keep.any():
+        return None
+    first = u[:, keep] / np.sqrt(w[keep])
+    w, u = np.linalg.eigh(_gram(_apply(base, "v", first), "v"))  # whitened once more, for what rounding left
+    return _apply(base, "v", first @ (u / np.sqrt(w)) @ u.T)
 
 
 def _inverse_sqrt(g: np.ndarray) -> np.ndarray:
@@ -289,7 +316,7 @@ def _inverse_sqrt(g: np.ndarray) -> np.ndarray:
     return u @ np.diag(inv) @ u.T
 
 
-def _orthonormalize(df: DataFrame, col: str, l: int) -> tuple[DataFrame, np.ndarray]:
+def _orthonormalize(df: DataFrame, col: str) -> tuple[DataFrame, np.ndarray]:
     """Make the columns of ``col`` (over all rows) orthonormal; also return their Gram matrix.
 
     The product is checkpointed once; it is then whitened by the inverse
@@ -300,9 +327,9 @@ def _orthonormalize(df: DataFrame, col: str, l: int) -> tuple[DataFrame, np.ndar
     input columns.
     """
     base = df.checkpoint()
-    g = _gram(base, col, l)
+    g = _gram(base, col)
     w1 = _inverse_sqrt(g)
-    w2 = _inverse_sqrt(_gram(_apply(base, col, w1), col, l))
+    w2 = _inverse_sqrt(_gram(_apply(base, col, w1), col))
     return _apply(base, col, w1 @ w2), g
 
 
@@ -349,29 +376,15 @@ def randomized_svd_by_iteration(resid: DataFrame, k: int = 50, oversample: int =
         return [[] for _ in range(power_iters + 1)]
     l = min(k + oversample, m, n)
     factors = gaussian_rows(resid.select("item_id").distinct(), "item_id", l, seed)
-    cells = resid.select("user_id", "item_id", "resid")
-
-    def times_items(item_vecs: DataFrame) -> DataFrame:
-        """Z @ (item vectors): user_id, y."""
-        return user_factors(cells, item_vecs, n).withColumnRenamed("p", "y")
-
-    def times_users(user_vecs: DataFrame) -> DataFrame:
-        """Z' @ (user vectors): item_id, v."""
-        scaled = cells.join(user_vecs, "user_id").select(
-            "item_id", array_to_vector(F.transform("y", lambda x: x * F.col("resid"))).alias("pv")
-        )
-        return scaled.groupBy("item_id").agg(Summarizer.sum(F.col("pv")).alias("pv")).select(
-            "item_id", vector_to_array("pv").alias("v")
-        )
-
     work_root(spark)
+    cells = _cells(resid, Workspace(spark))
     curve = []
-    y, _ = _orthonormalize(times_items(factors), "y", l)
+    y, _ = _orthonormalize(user_factors(cells, factors, n), "p")
     for _ in range(power_iters):
-        bt, g = _orthonormalize(times_users(y), "v", l)
+        bt, g = _orthonormalize(times_users(cells, y), "v")
         curve.append(_leading_roots(g, k))
-        y, _ = _orthonormalize(times_items(bt), "y", l)
-    curve.append(_leading_roots(_gram(times_users(y), "v", l), k))
+        y, _ = _orthonormalize(user_factors(cells, bt, n), "p")
+    curve.append(_leading_roots(_gram(times_users(cells, y), "v"), k))
     return curve
 
 

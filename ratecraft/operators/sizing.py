@@ -1,7 +1,7 @@
 """Broadcast decisions backed by a measured size.
 
-A dimension table is broadcast only when its row count is known to be under a
-bound; otherwise the join is left to a shuffle (and adaptive execution).
+A dimension table is broadcast only when its rows are known to fit a bound in
+bytes; otherwise the join is left to a shuffle (and adaptive execution).
 """
 
 from __future__ import annotations
@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Item-level and item-bin-level tables are bounded by the catalogue; this cap
-# keeps a broadcast copy well under a few hundred megabytes per executor.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+#: Of a row, beside its columns, and of a column; a vector has as much for each of its numbers.
+ROW_BYTES, COLUMN_BYTES = 16, 8
 
 
-def bounded_broadcast(df: DataFrame, n_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+def bounded_broadcast(df: DataFrame, n_rows: int | None = None, max_bytes: int = MAX_BROADCAST_BYTES, vector: str | None = None) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df`` unchanged.
+
+    The columns hold numbers or short names; ``vector`` names an array column, whose length counts too."""
     n = df.count() if n_rows is None else n_rows
-    return F.broadcast(df) if n <= max_rows else df
+    found = df.select(F.size(vector)).first() if vector else None
+    width = len(df.columns) + (found[0] if found else 0)
+    return F.broadcast(df) if n * (ROW_BYTES + COLUMN_BYTES * width) <= max_bytes else df

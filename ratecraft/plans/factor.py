@@ -47,8 +47,8 @@ def _svd(ctx: Prepared) -> factorization.ResidualSVD:
     def build():
         resid = _residuals(ctx)
         model = factorization.exact_svd(resid, RANK)
-        ctx.ws.save(model.item_factors(ctx.spark), "svd/item_factors")
-        ctx.ws.save(factorization.user_factors(resid, model.item_factors(ctx.spark), model.n_cols), "svd/user_factors")
+        ctx.ws.save(model.item_factors(), "svd/item_factors")
+        ctx.ws.save(factorization.user_factors(resid, model.item_factors(), model.n_cols), "svd/user_factors")
         return model
     return _memo(ctx, "svd", build)
 
@@ -185,7 +185,7 @@ def _hybrid(ctx: Prepared):
             stages.select("user_id", "item_id", (F.col("rating") - F.col("pred7")).alias("resid")), "resid7"
         )
         model7 = factorization.exact_svd(resid7, RANK)
-        item_factors = ctx.ws.save(model7.item_factors(ctx.spark), "svd7/item_factors")
+        item_factors = ctx.ws.save(model7.item_factors(), "svd7/item_factors")
         user_factors = ctx.ws.save(factorization.user_factors(resid7, item_factors, model7.n_cols), "svd7/user_factors")
         test_preds = m.predict_stages(ctx.test()).select("user_id", "item_id", "rating", "pred8")
         est = factorization.low_rank_estimates(ctx.test(), resid7, model7)
