@@ -30,9 +30,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of repeated ones; rows without an id stay."""
     found = near_duplicates.near_duplicates(docs)
-    copies = found.where(F.col("id") != F.col("class")).select(F.col("id").alias("doc_id")).distinct()
+    copies = Workspace(spark).save(found.where(F.col("id") != F.col("class")).select(F.col("id").alias("doc_id")).distinct(), "copies")
     left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = left.groupBy("doc_id").count().where("count > 1").select("doc_id")  # few or none, so only their texts are moved
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():  # so that texts are only moved if some rows are repeated
+        return left
     return left.join(repeated, "doc_id", "left_anti").unionByName(
         left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
