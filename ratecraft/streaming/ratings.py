@@ -17,8 +17,8 @@ committed batch ended: nothing is lost or written twice.
   batch appends the changed pairs.  Item statistics are computed from the
   current pairs.
 
-For large streams the session should use the RocksDB state store, which
-``ratecraft.session.build_session`` configures.
+For large streams, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+state store before the session starts; Spark's default keeps all state in memory.
 """
 
 from __future__ import annotations
