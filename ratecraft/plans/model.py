@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import days_between, release_year, time_bin
-from ratecraft.operators import bias, explore
+from ratecraft.operators import backtest, bias, explore
 from ratecraft.operators.metrics import mae, metrics_table, rmse
 from ratecraft.operators.sizing import bounded_broadcast
 from ratecraft.plans.prepare import Prepared
@@ -263,6 +263,13 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the full model on each year's dev ratings when it is fitted on the years before."""
+    ctx = _ctx(spark, data_dir)
+    return ctx._once("backtest", lambda: ctx.ws.save(backtest.backtest_by_year(
+        ctx.dev(), ctx.titles(), lambda df, name: ctx.ws.save(df, f"backtest/terms/{name}")), "backtest/years"))
+
+
 def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and MAE per band of user activity in training.
 
