@@ -43,36 +43,43 @@ class CommitLog:
 
 
 class ArchiveLoader:
-    """Loads each uploaded archive once into typed rating, rejected-line and catalogue tables."""
+    """Loads each uploaded archive once into typed rating, rejected-line and catalogue tables.
+
+    The ratings and the catalogue member of an archive are committed separately.  One that cannot be read gives no
+    rows and is not committed, so every run reports it and tries it again, until a sound archive has taken its place.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store.rstrip("/")
-        self.commits = CommitLog(spark, self.store, "run_id string, path string, status string")
+        self.commits = CommitLog(spark, self.store, "run_id string, path string, member string, status string")
 
     def load(self, archives: DataFrame) -> DataFrame:
-        """Load archives not yet committed; returns the status of the archives handled in this run."""
-        done = self.commits.read().select("path")
-        pending = archives.join(done, "path", "left_anti")
+        """Load the members not yet committed; returns path, status, members and member for those handled in this run."""
         run_id = uuid.uuid4().hex[:12]
         run = f"{self.store}/runs/{run_id}"
-        status = arch.archive_status(pending).cache()
-        status.write.parquet(f"{run}/status")
-        parsed = lines.parse_rating_lines(arch.read_member(pending, arch.RATINGS_MEMBER).withColumnRenamed("path", "file"))
+        done = self.commits.read()
+        pending = {m: archives.join(done.where(F.col("member") == m).select("path"), "path", "left_anti")
+                   for m in (arch.RATINGS_MEMBER, arch.TITLES_MEMBER)}
+        for member, rows in pending.items():
+            arch.archive_status(rows, member).withColumn("member", F.lit(member)).write.mode("append").parquet(f"{run}/status")
+        status = self.spark.read.parquet(f"{run}/status")
+        parsed = lines.parse_rating_lines(
+            arch.read_member(pending[arch.RATINGS_MEMBER], arch.RATINGS_MEMBER).withColumnRenamed("path", "file"))
         parsed.where(F.col("status") == "accepted").select(
             F.col("file").alias("path"), "line_no", "user_id", "item_id", "rating", "epoch_s"
         ).write.parquet(f"{run}/ratings")
         lines.rejected_lines(parsed).write.parquet(f"{run}/rejects")
-        titles = arch.read_member(pending, arch.TITLES_MEMBER).withColumnRenamed("path", "file")
+        titles = arch.read_member(pending[arch.TITLES_MEMBER], arch.TITLES_MEMBER).withColumnRenamed("path", "file")
         lines.parse_title_lines(titles).withColumnRenamed("file", "path").write.parquet(f"{run}/titles")
-        handled = [(run_id, r["path"], r["status"]) for r in status.select("path", "status").collect()]
-        if handled:
-            self.commits.append(handled)
+        handled = status.select("path", "member", "status").collect()
+        sound = [(run_id, *r) for r in handled if r["status"] != "unreadable"]
+        if sound:
+            self.commits.append(sound)
         for r in handled:
-            if r[2] != "ok":
-                log.warning("archive %s: %s", r[1], r[2])
-        status.unpersist()
-        return self.spark.read.parquet(f"{run}/status")
+            if r["status"] == "unreadable" or (r["status"] != "ok" and r["member"] == arch.RATINGS_MEMBER):
+                log.warning("archive %s, %s: %s", r["path"], r["member"], r["status"])
+        return status
 
     def _committed(self, name: str) -> DataFrame | None:
         runs = [r["run_id"] for r in self.commits.read().select("run_id").distinct().collect()]

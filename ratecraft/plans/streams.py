@@ -1,30 +1,29 @@
-"""Streaming jobs: rating log, weekly trend and per-item statistics kept up to date from delivered ratings."""
+"""Streaming jobs: rating log, weekly trend and per-item statistics kept up to date from delivered ratings.
+
+Each run takes in the files that arrived since the last one, also when that ran in another process.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.plans.prepare import Prepared
+from ratecraft.session import store_path
 from ratecraft.streaming import ratings as stream_jobs
 
 
-def _store(spark, data_dir, name) -> str:
-    return Prepared.of(spark, data_dir).ws.path(f"streams/{name}")
-
-
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, de-duplicated rating log appended from the stream."""
-    return stream_jobs.ingest(spark, data_dir, _store(spark, data_dir, "ingest"))
+    return stream_jobs.ingest(spark, data_dir, store_path(spark, data_dir, "streams/ingest"))
 
 
 def stream_rating_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rating counts and means maintained from the stream, late ratings included."""
-    return stream_jobs.weekly_trend(spark, data_dir, _store(spark, data_dir, "weekly"))
+    return stream_jobs.weekly_trend(spark, data_dir, store_path(spark, data_dir, "streams/weekly"))
 
 
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item counts and regularized effects from the stream's current rating per pair."""
-    pairs = stream_jobs.current_pairs(spark, data_dir, _store(spark, data_dir, "pairs"))
+    pairs = stream_jobs.current_pairs(spark, data_dir, store_path(spark, data_dir, "streams/pairs"))
     return stream_jobs.item_stats(pairs)
 
 

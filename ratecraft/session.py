@@ -8,6 +8,7 @@ without that setting gets a private scratch folder made here.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,6 +61,16 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
+def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job that continues after a stop keeps what it has done for ``data_dir``.
+
+    The folder depends only on the shared work folder, the data folder and ``name``, so a new
+    process finds it again.  One process at a time may run the same job on the same data.
+    """
+    source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir.rstrip("/")
+    return f"{work_root(spark)}/ratecraft-stores/{hashlib.sha256(source.encode()).hexdigest()[:16]}/{name}"
+
+
 class Workspace:
     """A run folder under the shared work root; every table written here is new.
 
