@@ -7,6 +7,8 @@ needs a global order (ranks, histogram ranges) runs on the small aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,14 +82,65 @@ def rating_trend(rows: DataFrame, unit: str = "week") -> DataFrame:
 NUMERIC_TYPES = {"bigint", "double", "int"}
 
 
+#: Cells that a range of values is cut into, in each pass of :func:`values_at`.
+CELLS = 1024
+
+
+def values_at(df: DataFrame, places: dict[str, set[int]]) -> dict[str, dict[int, float]]:
+    """The values at the given places (from 0) of each column's sorted values, nulls left out; values are finite.
+
+    Each pass counts the values in equal cells of a range and keeps only the cell that holds the place, from its
+    smallest to its largest value, until these are the same.  So nothing is sorted, no task holds all distinct values,
+    and only counts of cells are collected.  Whole numbers below a billion take three passes.
+    """
+    found: dict[str, dict[int, float]] = {c: {} for c in places}
+    ends = df.agg(*[f(F.col(c).cast("double")) for c in places for f in (F.min, F.max)]).first() if places else []
+    # (column, smallest, largest) -> the wanted places, with the number of values before the range
+    ranges = {(c, ends[2 * i], ends[2 * i + 1]): [(p, 0) for p in wanted] for i, (c, wanted) in enumerate(places.items()) if wanted}
+    while ranges:
+        for key in [k for k in ranges if k[1] == k[2]]:
+            found[key[0]].update({p: key[1] for p, _ in ranges.pop(key)})
+        if not ranges:
+            break
+        cells = []
+        for k, (c, low, high) in enumerate(ranges):
+            v = F.col(c).cast("double")
+            cell = F.least(F.floor((v - F.lit(low)) / F.lit(high - low) * F.lit(CELLS)), F.lit(CELLS - 1))
+            cells.append(F.when(v.between(low, high), F.struct(F.lit(k).alias("range"), cell.alias("cell"), v.alias("v"))))
+        counted = (
+            df.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("range", "cell")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        )
+        narrower: dict[tuple, list] = {}
+        for k, ((c, _, _), wanted) in enumerate(ranges.items()):
+            row_cells = sorted((r for r in counted if r["range"] == k), key=lambda r: r["cell"])
+            for place, before in wanted:
+                for r in row_cells:
+                    if place < before + r["n"]:
+                        narrower.setdefault((c, r["low"], r["high"]), []).append((place, before))
+                        break
+                    before += r["n"]
+        ranges = narrower
+    return found
+
+
+def exact_quartiles(df: DataFrame, columns: list[str]) -> dict[str, list[float | None]]:
+    """First quartile, median and third quartile of each column, interpolated linearly between neighbouring values."""
+    counts = df.agg(*[F.count(c) for c in columns]).first() if columns else []
+    at = {c: [(n - 1) * f for f in (0.25, 0.5, 0.75)] if n else [] for c, n in zip(columns, counts)}
+    values = values_at(df, {c: {q for p in where for q in (math.floor(p), math.ceil(p))} for c, where in at.items()})
+    between = lambda v, p: v[math.floor(p)] + (v[math.ceil(p)] - v[math.floor(p)]) * (p - math.floor(p))
+    return {c: [between(values[c], p) for p in where] or [None] * 3 for c, where in at.items()}
+
+
 def column_profile(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """One row per column: type, min, q1, median, mean, q3, max (numeric columns) and missing count.
 
-    Exact quartiles use ``percentile`` (linear interpolation between order
-    statistics).  With ``approx_accuracy`` they use ``percentile_approx``, whose
+    Exact quartiles are found by :func:`exact_quartiles` in a few passes.  With ``approx_accuracy`` they use ``percentile_approx``, whose
     rank error is at most ``n / accuracy``, for columns with many distinct values.
     """
     types = dict(df.dtypes)
+    quartiles = {} if approx_accuracy else exact_quartiles(df, [c for c in df.columns if types[c] in NUMERIC_TYPES])
     aggs = []
     for c in df.columns:
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__miss"))
@@ -96,7 +149,7 @@ def column_profile(df: DataFrame, approx_accuracy: int | None = None) -> DataFra
             if approx_accuracy:
                 q = F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy)
             else:
-                q = F.percentile(v, [0.25, 0.5, 0.75])
+                q = F.array(*[F.lit(x).cast("double") for x in quartiles[c]])
             aggs += [
                 F.min(v).alias(f"{c}__min"),
                 q.alias(f"{c}__q"),

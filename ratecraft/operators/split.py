@@ -8,10 +8,10 @@ the cut is found from counts instead:
 1. one pass counts rows per (stratum, hash prefix);
 2. a window over that small count table finds, per stratum, the prefix bucket
    where the cut falls and how many of its rows are still needed;
-3. rows in earlier buckets are held out and rows in later ones are not, by a
-   plain filter; only the rows of the (at most four) boundary buckets are
-   ranked, and MD5 spreads rows evenly, so each boundary bucket holds about
-   ``sqrt(n)`` rows.
+3. only the rows of the (at most four) boundary buckets are ranked, to find the
+   last row held out of each stratum; MD5 spreads rows evenly, so a boundary
+   bucket holds about ``sqrt(n)`` rows;
+4. every row is compared with the last one of its stratum, by a plain expression.
 
 The result equals a full ``row_number()`` per stratum ordered by the hash.
 """
@@ -67,7 +67,7 @@ def stratified_split(df: DataFrame, p: float, seed: int, value: str = "rating",
 
     Rows are ordered within their stratum by the MD5 of ``'seed:key...'`` and
     the first ``ceil(p * n)`` are held out.  Nothing depends on row order or
-    partitioning.
+    partitioning.  ``keys`` identify a row; repeated rows stay on one side.
     """
     breaks, n = rating_breaks(df, value)
     plen = _prefix_length(n)
@@ -87,30 +87,32 @@ def stratified_split(df: DataFrame, p: float, seed: int, value: str = "rating",
         .collect()
     )
     # At most one boundary bucket per stratum; a stratum with none holds nothing out.
-    held_before = F.lit(False)
     at_edge = F.lit(False)
     need = F.lit(None).cast("bigint")
     for e in edges:
         in_stratum = F.col("stratum") == F.lit(e["stratum"])
-        held_before = held_before | (in_stratum & (F.col("_pfx") < F.lit(e["_pfx"])))
         at_edge = at_edge | (in_stratum & (F.col("_pfx") == F.lit(e["_pfx"])))
         need = F.when(in_stratum, F.lit(e["_need"])).otherwise(need)
-    plain = keyed.where(~at_edge).withColumn("held_out", held_before)
     rank = Window.partitionBy("stratum").orderBy("_h", *keys)
-    edge_rows = keyed.where(at_edge).withColumn("held_out", F.row_number().over(rank) <= need)
-    return plain.unionByName(edge_rows).drop("_h", "_pfx")
+    last = keyed.where(at_edge).withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == need).collect() if edges else []
+    held_out = F.lit(False)
+    for row in last:
+        upto = F.struct(*[F.lit(row[c]).cast(keyed.schema[c].dataType).alias(c) for c in ("_h", *keys)])
+        held_out = held_out | ((F.col("stratum") == F.lit(row["stratum"])) & (F.struct("_h", *keys) <= upto))
+    return keyed.withColumn("held_out", held_out).drop("_h", "_pfx")
 
 
-def holdout_with_putback(clean: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
+def holdout_with_putback(clean: DataFrame, p: float = 0.1, seed: int = 1, save=lambda df: df) -> DataFrame:
     """Label rows 'validation' or 'dev': a stratified hold-out whose users and items all occur in dev.
 
     ``held_out`` keeps the first-pass flag, so put-back rows are ``held_out and split == 'dev'``.
 
     Held-out rows whose user or item does not occur among the kept rows go back
     to dev.  The item key set is bounded by the catalogue; the user key set is
-    joined with a shuffle, so it may grow with the data.
+    joined with a shuffle, so it may grow with the data.  ``save(df)`` may write
+    the flagged rows, which are read four times, and return them read back.
     """
-    split = stratified_split(clean, p, seed)
+    split = save(stratified_split(clean, p, seed))
     kept = split.where(~F.col("held_out"))
     held = split.where(F.col("held_out"))
     dev_users = kept.select("user_id").distinct().withColumn("_u", F.lit(True))
@@ -128,9 +130,12 @@ def holdout_with_putback(clean: DataFrame, p: float = 0.1, seed: int = 1) -> Dat
     return kept.unionByName(held).select(*[c for c in clean.columns], "held_out", "split")
 
 
-def warm_test_split(dev: DataFrame, p: float = 0.2, seed: int = 1978) -> DataFrame:
-    """Label dev rows 'train', 'test' or 'dropped'; test rows have a user and an item seen in train."""
-    split = stratified_split(dev, p, seed)
+def warm_test_split(dev: DataFrame, p: float = 0.2, seed: int = 1978, save=lambda df: df) -> DataFrame:
+    """Label dev rows 'train', 'test' or 'dropped'; test rows have a user and an item seen in train.
+
+    ``save`` is as in :func:`holdout_with_putback`.
+    """
+    split = save(stratified_split(dev, p, seed))
     train = split.where(~F.col("held_out"))
     held = split.where(F.col("held_out"))
     train_users = train.select("user_id").distinct().withColumn("_u", F.lit(True))

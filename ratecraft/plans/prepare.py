@@ -77,7 +77,8 @@ class Prepared:
     def holdout(self) -> DataFrame:
         """R with split 'dev' or 'validation'."""
         def build():
-            labelled = split.holdout_with_putback(self.clean(), 0.1, 1)
+            labelled = split.holdout_with_putback(
+                self.clean(), 0.1, 1, lambda df: self.ws.save(df, "holdout_flagged"))
             return self.ws.save(labelled, "holdout", partition_by=["split"])
         return self._once("holdout", build)
 
@@ -112,7 +113,8 @@ class Prepared:
     def warm(self) -> DataFrame:
         """Dev rows with split 'train', 'test' or 'dropped'."""
         def build():
-            labelled = split.warm_test_split(self.dev(), 0.2, 1978)
+            labelled = split.warm_test_split(
+                self.dev(), 0.2, 1978, lambda df: self.ws.save(df, "warm_flagged"))
             return self.ws.save(labelled, "warm", partition_by=["split"])
         return self._once("warm", build)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,16 @@ def test_competition_rank_keeps_ties(spark):
     df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 3)], "k string, n bigint")
     ranks = {r.k: r.rank for r in explore.competition_rank(df, "n").collect()}
     assert ranks == {"a": 1, "b": 2, "c": 2, "d": 4}
+
+
+def test_quartiles_by_counting_ranges_equal_sorting(spark):
+    rng = np.random.default_rng(3)
+    columns = {"spread": rng.integers(-10**12, 10**12, 500), "skewed": 10.0 ** rng.integers(-9, 9, 500) * rng.random(500),
+               "few": rng.integers(1, 4, 500), "same": np.full(500, 7)}
+    frame = pd.DataFrame(columns)
+    rows = spark.createDataFrame(frame).withColumn("empty", F.lit(None).cast("double"))
+    found = explore.exact_quartiles(rows, rows.columns)
+    assert found.pop("empty") == [None] * 3
+    for c, quartiles in found.items():
+        assert quartiles == pytest.approx(list(np.quantile(frame[c], [0.25, 0.5, 0.75])), rel=1e-12)
+    assert explore.exact_quartiles(rows.limit(0), ["few"]) == {"few": [None] * 3}
