@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import days_between, release_year, time_bin
+from ratecraft.functions.columns import SECONDS_PER_DAY, days_between, release_year, time_bin
 from ratecraft.operators import backtest, bias, explore
 from ratecraft.operators.metrics import mae, metrics_table, rmse
 from ratecraft.operators.sizing import bounded_broadcast
@@ -82,6 +82,14 @@ SELECT count(*) AS n, sqrt(avg(pow(rating - prediction, 2))) AS rmse, avg(abs(ra
                            OR item_id NOT IN (SELECT item_id FROM train)) AS n_cold
 FROM cold
 """
+FREQUENCY_EFFECT_SQL = _MODEL + scored("(SELECT * FROM warm WHERE split <> 'dropped')") + f""",
+days AS (SELECT user_id, item_id, count(*) OVER (PARTITION BY user_id, floor(epoch_s / {d(86400)})) AS n_day FROM clean),
+banded AS (SELECT p.user_id, p.item_id, p.rating, n_day, pred8, split, length(bin(n_day)) AS band
+           FROM preds p JOIN days USING (user_id, item_id) JOIN warm w USING (user_id, item_id)),
+effects AS (SELECT item_id, band, sum(rating - pred8) / (count(*) + {d(2.75)}) AS b FROM banded WHERE split = 'train' GROUP BY ALL)
+SELECT user_id, item_id, rating, n_day, pred8, coalesce(b, 0) AS b_freq, pred8 + coalesce(b, 0) AS prediction
+FROM banded LEFT JOIN effects USING (item_id, band) WHERE split = 'test'
+"""
 VALIDATION_BY_ACTIVITY_SQL = _COLD + """
 SELECT band, CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band - 1) END AS BIGINT) AS min_train_ratings,
        CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band) - 1 END AS BIGINT) AS max_train_ratings,
@@ -263,6 +271,30 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def frequency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions corrected by how the item fares among users who rate as many titles on one day.
+
+    Someone who rates a hundred titles in a sitting remembers them differently than someone who rates the film of the
+    evening.  Days are banded by powers of two of the user's ratings; an item's effect in a band is its mean training
+    residual under the full model, with the item penalty.
+    """
+    ctx = _ctx(spark, data_dir)
+    m = ctx.model()
+    day = F.floor(F.col("epoch_s") / F.lit(float(SECONDS_PER_DAY))).alias("day")
+
+    def banded(rows: DataFrame) -> DataFrame:
+        per_day = ctx.clean().groupBy("user_id", day).agg(F.count(F.lit(1)).alias("n_day"))
+        scored_rows = m.predict_stages(rows, keep=("epoch_s",)).select("user_id", "item_id", "rating", "pred8", day)
+        return scored_rows.join(per_day, ["user_id", "day"]).withColumn("band", F.length(F.bin("n_day")))
+
+    effects = ctx._once("frequency_effects", lambda: ctx.ws.save(
+        banded(ctx.train()).groupBy("item_id", "band")
+        .agg((F.sum(F.col("rating") - F.col("pred8")) / (F.count(F.lit(1)) + F.lit(float(m.params.l1)))).alias("b")), "frequency_effects"))
+    b_freq = F.coalesce("b", F.lit(0.0))
+    return banded(ctx.test()).join(bounded_broadcast(effects), ["item_id", "band"], "left").select(
+        "user_id", "item_id", "rating", "n_day", "pred8", b_freq.alias("b_freq"), (F.col("pred8") + b_freq).alias("prediction"))
+
+
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the full model on each year's dev ratings when it is fitted on the years before."""
     ctx = _ctx(spark, data_dir)
