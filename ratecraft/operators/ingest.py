@@ -64,6 +64,13 @@ class ArchiveLoader:
         for member, rows in pending.items():
             arch.archive_status(rows, member).withColumn("member", F.lit(member)).write.mode("append").parquet(f"{run}/status")
         status = self.spark.read.parquet(f"{run}/status")
+        handled = status.select("path", "member", "status").collect()
+        for r in handled:
+            if r["status"] == "unreadable" or (r["status"] != "ok" and r["member"] == arch.RATINGS_MEMBER):
+                log.warning("archive %s, %s: %s", r["path"], r["member"], r["status"])
+        sound = [(run_id, *r) for r in handled if r["status"] != "unreadable"]
+        if not sound:
+            return status
         parsed = lines.parse_rating_lines(
             arch.read_member(pending[arch.RATINGS_MEMBER], arch.RATINGS_MEMBER).withColumnRenamed("path", "file"))
         parsed.where(F.col("status") == "accepted").select(
@@ -72,13 +79,7 @@ class ArchiveLoader:
         lines.rejected_lines(parsed).write.parquet(f"{run}/rejects")
         titles = arch.read_member(pending[arch.TITLES_MEMBER], arch.TITLES_MEMBER).withColumnRenamed("path", "file")
         lines.parse_title_lines(titles).withColumnRenamed("file", "path").write.parquet(f"{run}/titles")
-        handled = status.select("path", "member", "status").collect()
-        sound = [(run_id, *r) for r in handled if r["status"] != "unreadable"]
-        if sound:
-            self.commits.append(sound)
-        for r in handled:
-            if r["status"] == "unreadable" or (r["status"] != "ok" and r["member"] == arch.RATINGS_MEMBER):
-                log.warning("archive %s, %s: %s", r["path"], r["member"], r["status"])
+        self.commits.append(sound)
         return status
 
     def _committed(self, name: str) -> DataFrame | None:
