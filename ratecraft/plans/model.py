@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import SECONDS_PER_DAY, days_between, release_year, time_bin
-from ratecraft.operators import backtest, bias, explore
+from ratecraft.operators import backtest, bias, crossval, explore
 from ratecraft.operators.metrics import mae, metrics_table, rmse
 from ratecraft.operators.sizing import bounded_broadcast
 from ratecraft.plans.prepare import Prepared
@@ -90,6 +90,16 @@ effects AS (SELECT item_id, band, sum(rating - pred8) / (count(*) + {d(2.75)}) A
 SELECT user_id, item_id, rating, n_day, pred8, coalesce(b, 0) AS b_freq, pred8 + coalesce(b, 0) AS prediction
 FROM banded LEFT JOIN effects USING (item_id, band) WHERE split = 'test'
 """
+_FOLDS = ",\n".join(f"""f{k} AS (
+  WITH train AS (SELECT * FROM folds WHERE fold <> {k}){model()}{scored(f"(SELECT * FROM folds WHERE fold = {k})", cold=True)}
+  SELECT {", ".join(f"sqrt(avg(pow(rating - pred{i}, 2))) AS r{i}, avg(abs(rating - pred{i})) AS m{i}" for i in range(1, 9))} FROM preds)""" for k in range(5))
+CROSS_VALIDATE_LADDER_SQL = "WITH " + SPLITS + "," + TOKENS + """,
+folds AS (SELECT *, CAST('0x' || left(md5('1978:' || user_id || ':' || item_id), 8) AS BIGINT) % 5 AS fold FROM dev),
+""" + _FOLDS + ", every_ AS (" + " UNION ALL ".join(f"SELECT * FROM f{k}" for k in range(5)) + """)
+""" + " UNION ALL ".join(
+    f"SELECT {i} AS stage, avg(r{i}) AS rmse, avg(m{i}) AS mae, stddev_samp(r{i}) AS rmse_sd, "
+    + (f"avg(r{i - 1} - r{i}) AS gain, stddev_samp(r{i - 1} - r{i}) AS gain_sd" if i > 1 else "CAST(NULL AS DOUBLE) AS gain, CAST(NULL AS DOUBLE) AS gain_sd")
+    + " FROM every_" for i in range(1, 9))
 VALIDATION_BY_ACTIVITY_SQL = _COLD + """
 SELECT band, CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band - 1) END AS BIGINT) AS min_train_ratings,
        CAST(CASE WHEN band = 0 THEN 0 ELSE pow(2, band) - 1 END AS BIGINT) AS max_train_ratings,
@@ -302,6 +312,15 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         ctx.dev(), ctx.titles(), lambda df, name: ctx.ws.save(df, f"backtest/terms/{name}")), "backtest/years"))
 
 
+def cross_validate_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean error of the eight stages over five folds of the dev ratings, and how much it and each stage's gain vary between folds.
+
+    A gain that is small against its deviation may come from a lucky split."""
+    ctx = _ctx(spark, data_dir)
+    return ctx._once("cross_validation", lambda: ctx.ws.save(crossval.ladder_spread(crossval.cross_predictions(
+        ctx.dev(), ctx.titles(), lambda df, name: ctx.ws.save(df, f"cross_validation/terms/{name}"))), "cross_validation/stages"))
+
+
 def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and MAE per band of user activity in training.
 
