@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecraft.llm.key_filter import likely_wanted
 from ratecraft.llm.text import SPACED_WORD, TextBlock, blocks, map_batches, mix, row_of, runs, within_rows
 from ratecraft.session import Workspace, ship_package
 
@@ -268,7 +269,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = work.save(members.join(shared, "bucket"), "members")
     mates = members.groupBy("node").agg(F.sum("n").alias("mates"))
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(mates.select("node"), "node")
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
+    texts = likely_wanted(texts, mates, "node").join(mates.select("node"), "node")
     sets = work.save(_shingle_sets(texts).dropDuplicates(["node"]), "shingles")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
