@@ -13,7 +13,7 @@ looked up where the documents are read; only rarer ones are joined, so no word g
 share of the rows.
 
 * A text is its words, cut at white space, with A-Z as a-z, and one end token.  A null text is empty.
-* A word above 64 bytes is scored as several in the lattice, 64 bytes each.
+* Pieces and words may have any length; the time grows with a word's length, as does the memory.
 * Without training documents the lattice alone decides, and every second token is expected to be the end.
 * Repeated rows are scored alike, and count as often as they occur.
 """
@@ -32,7 +32,6 @@ from ratecraft.llm.text import LOWER, SPACED_WORD, TextBlock, blocks, map_batche
 from ratecraft.session import Workspace
 
 FREQUENT_WORDS = 1 << 16
-PIECE_BYTES, STRETCH = 16, 64
 SLICE_BYTES = 8 << 20
 
 
@@ -43,30 +42,34 @@ class Lattice:
     hashes: np.ndarray
     logs: np.ndarray
     single: np.ndarray  # the number of each one-byte piece
+    sizes: np.ndarray  # the different lengths of longer pieces
     stop: float = np.log(0.4)
 
     @classmethod
     def from_vocabulary(cls, pieces: list[str]) -> Lattice:
         """Start from a vocabulary in its order, most useful first; all single bytes are added at its end."""
-        texts = list(dict.fromkeys(p.encode() for p in pieces if 0 < len(p.encode()) <= PIECE_BYTES))
+        texts = list(dict.fromkeys(p.encode() for p in pieces if p))
         texts = list(dict.fromkeys(texts + [bytes([b]) for b in range(256)]))
         rows = np.cumsum([0, *map(len, texts)])
         hashes = TextBlock(np.frombuffer(b"".join(texts), np.uint8), rows).hashes(rows[:-1], rows[1:], fold=None)
         chance = 1 / (np.arange(len(texts)) + 10.0)
         order = np.argsort(hashes)
         place = {t: i for i, t in enumerate(texts[k] for k in order)}
-        return cls(hashes[order], np.log(chance / chance.sum())[order], np.array([place[bytes([b])] for b in range(256)]))
+        return cls(hashes[order], np.log(chance / chance.sum())[order], np.array([place[bytes([b])] for b in range(256)]),
+                   np.setdiff1d([len(t) for t in texts], [1]))
 
     def _edges(self, block: TextBlock) -> tuple[np.ndarray, ...]:
-        """Every piece in the rows of ``block`` (stretches): its row, start, end and number."""
+        """Every piece in the rows of ``block`` (words): its row, start, end and number."""
         rows, found = row_of(block.rows), []
         at = np.arange(len(block.data))
         inside, ends = at - block.rows[rows], block.rows[1:][rows]
-        for size in range(1, PIECE_BYTES + 1):
+        for size in [1, *self.sizes]:
             if size == 1:
                 some, piece = at, self.single[block.data]
             else:
                 some = at[at + size <= ends]
+                if not len(some):
+                    break
                 here = block.hashes(some, some + size, fold=None)
                 piece = np.minimum(np.searchsorted(self.hashes, here), len(self.hashes) - 1)
                 known = self.hashes[piece] == here
@@ -74,58 +77,50 @@ class Lattice:
             found.append((rows[some], inside[some], inside[some] + size, piece))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def _sums(self, n: int, row: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Log sums over all paths from ``begin`` in each row to every position, in order of the targets."""
-        sums = np.full((n, STRETCH + 1), -np.inf)
-        sums[np.arange(n), begin] = 0
+    def _sums(self, first_of: np.ndarray, row: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Log sums over all paths from the start of each row to every position, in order of the targets.
+
+        Position i of a row is at ``first_of[row] + i``; the last item is the end of all."""
+        sums = np.full(first_of[-1], -np.inf)
+        sums[first_of[:-1]] = 0
         order = np.lexsort((row, target))
         row, source, target, weight = row[order], source[order], target[order], weight[order]
         for a, b in zip(cuts := np.searchsorted(target, np.arange(target.max(initial=0) + 2)), cuts[1:]):
             if b > a:
-                value = sums[row[a:b], source[a:b]] + weight[a:b]
+                value = sums[first_of[row[a:b]] + source[a:b]] + weight[a:b]
                 first = np.flatnonzero(np.append(True, np.diff(row[a:b]) != 0))
                 top = np.maximum.reduceat(value, first)
                 size = np.diff(np.append(first, b - a))
                 safe = np.where(np.isfinite(top), top, 0)
                 with np.errstate(divide="ignore"):
-                    sums[row[a:b][first], target[a]] = safe + np.log(np.add.reduceat(np.exp(value - np.repeat(safe, size)), first))
+                    sums[first_of[row[a:b][first]] + target[a]] = safe + np.log(np.add.reduceat(np.exp(value - np.repeat(safe, size)), first))
         return sums
 
-    def stretches(self, words: TextBlock) -> tuple[TextBlock, np.ndarray]:
-        """The words cut into stretches, and each stretch's word."""
-        number = -(-np.diff(words.rows) // STRETCH)
-        owner = np.repeat(np.arange(len(words)), number)
-        first = np.cumsum(number) - number
-        starts = words.rows[owner] + STRETCH * (np.arange(len(owner)) - first[owner])
-        return TextBlock(words.data, np.append(starts, words.rows[-1])), owner
-
     def score(self, words: TextBlock) -> np.ndarray:
         """The natural log of each word's probability; 0 for an empty word."""
-        block, owner = self.stretches(words)
-        row, start, end, piece = self._edges(block)
-        go = np.log1p(-np.exp(self.stop))
-        sums = self._sums(len(block), row, start, end, self.logs[piece] + go, np.zeros(len(block), np.int64))
-        total = sums[np.arange(len(block)), np.diff(block.rows)]
-        return np.bincount(owner, total, len(words)) + np.where(np.diff(words.rows) > 0, self.stop - go, 0)
+        row, start, end, piece = self._edges(words)
+        go, size = np.log1p(-np.exp(self.stop)), np.diff(words.rows)
+        first_of = words.rows + np.arange(len(words) + 1)  # a word has one position more than bytes
+        sums = self._sums(first_of, row, start, end, self.logs[piece] + go)
+        return sums[first_of[:-1] + size] + np.where(size > 0, self.stop - go, 0)
 
     def uses(self, words: TextBlock) -> np.ndarray:
         """How often each piece is expected in the lattices of the words."""
-        block, _ = self.stretches(words)
-        if not len(block):
+        if not len(words):
             return np.zeros(len(self.logs))
-        row, start, end, piece = self._edges(block)
-        size, origin = np.diff(block.rows), np.zeros(len(block), np.int64)
+        row, start, end, piece = self._edges(words)
+        size, first_of = np.diff(words.rows), words.rows + np.arange(len(words) + 1)
         weight = self.logs[piece] + np.log1p(-np.exp(self.stop))
-        ahead = self._sums(len(block), row, start, end, weight, origin)
-        behind = self._sums(len(block), row, size[row] - end, size[row] - start, weight, origin)
-        used = np.exp(ahead[row, start] + weight + behind[row, size[row] - end] - ahead[np.arange(len(block)), size][row])
+        ahead = self._sums(first_of, row, start, end, weight)
+        behind = self._sums(first_of, row, size[row] - end, size[row] - start, weight)
+        used = np.exp(ahead[first_of[row] + start] + weight + behind[first_of[row] + size[row] - end] - ahead[first_of[:-1] + size][row])
         return np.bincount(piece, used, len(self.logs))
 
     def renewed(self, uses: np.ndarray, n_words: int) -> Lattice:
         """The model for which these uses in so many words are likeliest."""
         smooth = uses + 0.1
         stop = np.clip(n_words / max(uses.sum(), 1), 0.01, 0.99)
-        return Lattice(self.hashes, np.log(smooth / smooth.sum()), self.single, float(np.log(stop)))
+        return Lattice(self.hashes, np.log(smooth / smooth.sum()), self.single, self.sizes, float(np.log(stop)))
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -207,10 +202,11 @@ def score_texts(docs: DataFrame, learn: F.Column, vocabulary: list[str], id_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def values(texts: pa.Array, n: np.ndarray, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        spread = np.exp(lattice.score(_block(texts)) - np.log(max(total, 1)) + np.log(discount * max(kinds - 1, 1)))  # the end is no word
-        chance = np.maximum(n - discount, 0) / max(total, 1) + np.maximum(spread, 1e-300)
+        spread = lattice.score(_block(texts)) + np.log(discount * max(kinds - 1, 1))  # the end is no word
+        with np.errstate(divide="ignore"):
+            chance = (np.logaddexp(np.log(np.maximum(n - discount, 0)), spread) - np.log(max(total, 1))) / np.log(10)
         ending = pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-        return np.log10(n + 1) - np.log10(total + kinds + 1), np.log10(np.where(ending, np.maximum(n, 1e-300) / total if total else 0.5, chance))
+        return np.log10(n + 1) - np.log10(total + kinds + 1), np.where(ending, np.log10(np.maximum(n, 1e-300) / total if total else 0.5), chance)
 
     def judge(batch):
         for low in range(0, len(batch), 50_000):

@@ -234,6 +234,17 @@ def test_chances_of_all_tokens_add_up_to_one(spark):
     assert found[1] == pytest.approx(1 / 401) and 1 - len(counts) / 401 < seen < 1
 
 
+def test_lattice_uses_long_pieces_and_whole_words():
+    import pyarrow as pa
+
+    piece = "internationalisation"  # longer than most
+    model = lattice_model.Lattice.from_vocabulary([piece])
+    log = model.logs[np.flatnonzero(model.hashes == lattice_model._block(pa.array([piece])).hashes(np.array([0]), np.array([20]), fold=None)[0])][0]
+    one, many = model.score(lattice_model._block(pa.array([piece, piece * 5])))
+    assert one >= log + model.stop  # the piece itself is among the segmentations
+    assert many >= 5 * log + 4 * np.log1p(-np.exp(model.stop)) + model.stop  # also where a piece lies across the 64th byte
+
+
 def test_lattice_adds_up_all_segmentations():
     import pyarrow as pa
 
