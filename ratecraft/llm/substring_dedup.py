@@ -66,12 +66,11 @@ def chunk_cuts(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return cuts, np.searchsorted(cuts, rows)
 
 
-def repeated_keys(keyed: DataFrame, earlier: bool = True) -> DataFrame:
-    """Of each document's different ``keys`` those that a document with a smaller id has too, or any other document."""
+def repeated_keys(keyed: DataFrame) -> DataFrame:
+    """Of each document's different ``keys`` those that a document with a smaller id has too."""
     rows = keyed.where("id IS NOT NULL").select("id", F.explode("keys").alias("key"))
     ends = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    found = rows.join(ends, "key")
-    return (found.where("first < id") if earlier else found).groupBy("id").agg(F.collect_set("key").alias("keys"))
+    return rows.join(ends, "key").where("first < id").groupBy("id").agg(F.collect_set("key").alias("keys"))
 
 
 def _chunks(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,25 @@ def test_repeated_strings_are_removed_exactly(docs, nothing, rows):
     assert suffix_dedup.remove_repeated_strings(nothing).count() == 0
 
 
+def test_repeated_strings_are_found_across_parts_and_texts_move_once(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 2000)
+    rng = np.random.default_rng(5)
+    passages = ["".join(rng.choice(list("abcdefgh \u00e9"), n)) for n in (49, 50, 51, 79, 80, 300)]  # made-up text
+    texts = {i: "".join(passages[rng.integers(6)][rng.integers(3):] if rng.random() < 0.4 else "".join(rng.choice(list("ijklmnop"), 40))
+                        for _ in range(5)).encode() for i in range(1, 61)}
+    texts[61] = texts[62] = b"z" * 200
+    first = {}
+    for i, text in texts.items():
+        for p in range(len(text) - 49):
+            first.setdefault(text[p:p + 50], i)
+    found = suffix_dedup.remove_repeated_strings(spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string"))
+    rows = {r.id: bytes(r.kept) for r in found.collect()}
+    for i, text in texts.items():
+        gone = {q for p in range(len(text) - 49) if first[text[p:p + 50]] < i for q in range(p, p + 50)}
+        assert rows[i] == bytes(b for p, b in enumerate(text) if p not in gone)
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Scan ") == 1
+
+
 @pytest.mark.parametrize("bits", [1 << 15, key_filter.BITS])
 def test_key_filter_keeps_all_wanted_rows(spark, bits):
     rows = spark.range(-500, 200_000).selectExpr("IF(id = 7, NULL, id) AS id", "'t' AS text", "id AS part")
